@@ -88,3 +88,51 @@ BATCH_FILE_PATTERN = r"^listings_[0-9]+\.csv$"
 
 # Scale of the median absolute deviation that makes it estimate a normal deviation.
 MAD_SCALE = 1.4826
+
+# Labels of the labelled fields of a raw record, and the column each one fills.
+# A field belongs to the label that occurs leftmost in it; the last field of a label wins.
+MONEY_LABELS = {"Price": "price", "Assessment": "assessment", "Condo Fee": "condo_fee"}
+DATE_LABELS = {"List Date": "list_date"}
+NUMBER_LABELS = {
+    "Sq. Footage": "sqft_mla",
+    "Total Fin Sq. Footage": "sqft_tla",
+    "Prov. Parcel Size": "parcel_size",
+    "Bedrooms:": "bedrooms",
+    "Bathrooms:": "bathrooms",
+    "Building Age:": "building_age",
+}
+TEXT_LABELS = {
+    "Sewer:": "sewer",
+    "Water:": "water",
+    "Lising Size:": "listing_size",
+    "Listing Size:": "listing_size",
+    "Heating:": "heating",
+    "Land Features:": "land_features",
+    "Status:": "status",
+    "MLS® #": "mls_no",
+    "PID": "pid",
+    "Lot Size": "lot_size",
+    "Listed By": "agent",
+    "Garage Type:": "garage_type",
+    "Fuel Type:": "fuel_type",
+    "Type": "type",
+    "Building Style": "building_style",
+    "Style": "style",
+    "Foundation:": "foundation",
+    "Basement:": "basement",
+    "Driveway/Pkg:": "driveway",
+    "Utilities:": "utilities",
+    "Features:": "features",
+    "Roof:": "roof",
+    "Flooring:": "flooring",
+    "Garage:": "garage",
+    "Waterfront:": "waterfront",
+    "Rental Equipment:": "rental_equipment",
+    "Exterior:": "exterior",
+    "Elementary School:": "school_elem",
+    "Jr High School:": "school_jrhigh",
+    "High School:": "school_high",
+    "Compliments of:": "compliments_of",
+}
+# Field values that mean "no value".
+MISSING_VALUES = ["", "N/A", "None"]
