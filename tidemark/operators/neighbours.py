@@ -1,0 +1,100 @@
+"""Exact neighbour candidates on a plane without comparing every target with every point.
+
+Points are counted in square cells at several depths (cell side ``span / 2**s``). For each
+target the finest depth is chosen whose 3 x 3 cell block around the target holds at least
+``m`` points; the ``m`` nearest points then lie within ``2 * sqrt(2)`` cell sides, so all
+of them are inside the 7 x 7 block at that depth. Targets are equi-joined to the points
+of those 49 cells only. Every step is a join or aggregation on cell keys; the only values
+that reach the driver are the extent and the point count.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_DEPTH = 12
+
+
+def _cell(v: str, lo: float, size_col) -> F.Column:
+    return F.floor((F.col(v) - F.lit(lo)) / size_col).cast("long")
+
+
+def neighbour_candidates(
+    targets: DataFrame,
+    points: DataFrame,
+    m: int,
+    keys: list[str],
+    weight: str | None = None,
+    group: str | None = None,
+) -> DataFrame:
+    """Pairs (target row, point row, ``d``) that include the ``m`` nearest points of every target.
+
+    ``targets`` and ``points`` have columns ``x`` and ``y``; all other columns are carried
+    (point columns are prefixed with ``p_``). ``keys`` identify a target row. ``weight``
+    names a point multiplicity column (default 1 per row). ``group`` restricts neighbours to
+    points of the same group value.
+    """
+    w = F.col(weight) if weight else F.lit(1)
+    both = targets.select("x", "y", F.lit(0).alias("_p")).unionByName(points.select("x", "y", F.lit(1).alias("_p")))
+    bounds = both.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.sum("_p")).first()
+    n_points = int(bounds[4] or 0)
+    if bounds[0] is None or n_points == 0:
+        return _empty_pairs(targets, points)
+    minx, maxx, miny, maxy = (float(b) for b in bounds[:4])
+    span = max(maxx - minx, maxy - miny) * (1 + 1e-9) or 1.0
+    depth = 0
+    if m > 0 and n_points > m:
+        depth = min(MAX_DEPTH, int(math.ceil(0.5 * math.log2(n_points / m))) + 1)
+    depths = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("s")
+    size = F.lit(span) / F.pow(F.lit(2.0), F.col("s"))
+    gcols = [group] if group else []
+
+    keyed_points = (
+        points.select("*", depths)
+        .withColumn("cx", _cell("x", minx, size))
+        .withColumn("cy", _cell("y", miny, size))
+    )
+    cell_counts = keyed_points.groupBy(*gcols, "s", "cx", "cy").agg(F.sum(w).alias("cnt"))
+    def spread(df, lo, hi):
+        # Each row is repeated for every cell offset in [lo, hi] on both axes.
+        rng = F.sequence(F.lit(lo), F.lit(hi))
+        return (
+            df.select("*", F.explode(rng).alias("_dx"))
+            .select("*", F.explode(rng).alias("_dy"))
+            .withColumn("cx", F.col("cx") + F.col("_dx"))
+            .withColumn("cy", F.col("cy") + F.col("_dy"))
+            .drop("_dx", "_dy")
+        )
+
+    block = spread(cell_counts, -1, 1).groupBy(*gcols, "s", "cx", "cy").agg(F.sum("cnt").alias("block"))
+    t = targets
+    tk = list(dict.fromkeys([*keys, *gcols]))
+    t_levels = (
+        t.select(*tk, "x", "y", depths)
+        .withColumn("cx", _cell("x", minx, size))
+        .withColumn("cy", _cell("y", miny, size))
+        .join(block, [*gcols, "s", "cx", "cy"], "left")
+    )
+    chosen = t_levels.groupBy(*tk).agg(
+        F.coalesce(F.max(F.when(F.col("block") >= m, F.col("s"))), F.lit(0)).alias("s")
+    )
+    t_keys = spread(
+        t.join(chosen, tk)
+        .withColumn("cx", _cell("x", minx, size))
+        .withColumn("cy", _cell("y", miny, size)),
+        -3, 3,
+    )
+    p = keyed_points.select(
+        *[F.col(c).alias(c if c in (*gcols, "s", "cx", "cy") else f"p_{c}") for c in keyed_points.columns]
+    )
+    pairs = t_keys.join(p, [*gcols, "s", "cx", "cy"]).drop("cx", "cy", "s")
+    d = F.sqrt(F.pow(F.col("x") - F.col("p_x"), 2) + F.pow(F.col("y") - F.col("p_y"), 2))
+    return pairs.withColumn("d", d)
+
+
+def _empty_pairs(targets: DataFrame, points: DataFrame) -> DataFrame:
+    none = [F.lit(None).cast(f.dataType).alias(f"p_{f.name}") for f in points.schema.fields]
+    return targets.select("*", *none, F.lit(None).cast("double").alias("d")).where(F.lit(False))
