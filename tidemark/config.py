@@ -76,6 +76,8 @@ DAYPART_BINS = [
 # Price-surface grid: 201 x 201 cells, 0.002 degrees apart, from this corner.
 SURFACE_LAT0 = 44.45
 SURFACE_LON0 = -63.80
+SURFACE_LAT1 = 44.85
+SURFACE_LON1 = -63.40
 SURFACE_STEP = 0.002
 SURFACE_CELLS = 201
 SURFACE_SPAN = 0.1
