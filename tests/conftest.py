@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from tidemark.session import build_session  # noqa: E402
+from tidemark.session import build_session
 
 TABLES = [
     "scrape_lines", "listing_pages", "index_pages", "fetch_failures", "legacy_history", "property_records",
