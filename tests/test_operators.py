@@ -170,3 +170,17 @@ def test_daypart_label(spark):
     df = spark.createDataFrame([(dt.datetime(2020, 7, 6, 6, 59),), (dt.datetime(2020, 7, 6, 7, 0),)], "ts timestamp")
     labels = [r[0] for r in df.select(daypart_label(F.col("ts"))).collect()]
     assert labels == ["very early in the morning on Monday July 6, 2020", "in the morning on Monday July 6, 2020"]
+
+
+def test_order_statistics_are_exact(spark):
+    from tidemark.operators.quantiles import exact_median, order_statistics
+
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.integers(0, 50, size=3001).astype(float), [np.nan]])
+    df = spark.createDataFrame([(float(x),) for x in vals], "v double")
+    clean = np.sort(vals[~np.isnan(vals)])
+    got = order_statistics(df, "v", [1, 1500, 3001], accuracy=100)
+    assert got == {1: clean[0], 1500: clean[1499], 3001: clean[3000]}
+    assert exact_median(df, "v") == float(np.median(clean))
+    even = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (20.0,), (None,)], "v double")
+    assert exact_median(even, "v") == 6.0

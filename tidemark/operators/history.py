@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from tidemark import config
 from tidemark.operators.dedup import keep_first
 
-# Property columns carried into the history relation.
+# Property columns carried into the history relation. The free-text description is
+# carried only when asked for: it is by far the widest column of the property table.
 HISTORY_PROPERTY_COLUMNS = [
     "mls_no", "pid", "address", "unit", "street", "city", "postal", "postal_first",
     "postal_city", "peninsula", "loc_bin", "type", "style", "list_date", "sqft_mla",
     "sqft_tla", "bathrooms", "building_age", "garage", "waterfront", "parcel_size",
-    "assessment", "assessment_year", "description",
+    "assessment", "assessment_year",
 ]
+# Columns that break ties between differing property rows with the same last_update,
+# in this order, whichever other columns a job reads.
+PROPERTY_TIE_COLUMNS = ["address", "mls_no", "pid", "loc_bin", "type", "postal", "list_date"]
 HISTORY_GEOCODE_COLUMNS = ["lat", "lon", "osm_id"]
 
 LISTING_HISTORY_COLUMNS = [
@@ -35,10 +39,15 @@ LISTING_EVENT_COLUMNS = [
 ]
 
 
-def latest_properties(properties: DataFrame) -> DataFrame:
-    """One row per non-NULL ``prop_id``: the greatest ``last_update``; exact repeats collapse."""
-    props = properties.filter(F.col("prop_id").isNotNull())
-    return keep_first(props, ["prop_id"], ["last_update"], descending=True)
+def latest_properties(properties: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL ``prop_id``: the greatest ``last_update``; exact repeats collapse.
+
+    Only ``columns`` (default: all) are carried, so the Parquet scan reads just those.
+    """
+    cols = list(dict.fromkeys([*PROPERTY_TIE_COLUMNS, *(columns or properties.columns)]))
+    cols = [c for c in cols if c not in ("prop_id", "last_update")]
+    props = properties.filter(F.col("prop_id").isNotNull()).select("prop_id", "last_update", *cols)
+    return keep_first(props, ["prop_id"], ["last_update", *PROPERTY_TIE_COLUMNS], descending=True)
 
 
 def best_geocodes(geocodes: DataFrame) -> DataFrame:
@@ -49,9 +58,12 @@ def best_geocodes(geocodes: DataFrame) -> DataFrame:
     )
 
 
-def history(updates: DataFrame, properties: DataFrame, geocodes: DataFrame) -> DataFrame:
+def history(
+    updates: DataFrame, properties: DataFrame, geocodes: DataFrame, with_description: bool = False
+) -> DataFrame:
     """Every update event with its property and geocode columns (NULL when unmatched)."""
-    props = latest_properties(properties).select("prop_id", *HISTORY_PROPERTY_COLUMNS)
+    cols = HISTORY_PROPERTY_COLUMNS + (["description"] if with_description else [])
+    props = latest_properties(properties, cols).select("prop_id", *cols)
     geo = best_geocodes(geocodes).select("address", *HISTORY_GEOCODE_COLUMNS)
     ev = updates.select(
         "update_id", "prop_id", "datetime", "status", "price", "days_on_market", "source_file"

@@ -48,3 +48,43 @@ def approx_days_on_market_quantiles(events: DataFrame, accuracy: int = QUANTILE_
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("loc_bin", "type", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
     )
+
+
+def order_statistics(values: DataFrame, col: str, ranks: list[int], accuracy: int = QUANTILE_ACCURACY) -> dict[int, float]:
+    """Exact values at 1-based ``ranks`` of a numeric column, without gathering the column.
+
+    A quantile sketch brackets each rank to within ``2 n / accuracy`` positions; one pass
+    counts the values below each bracket and only the values inside the brackets (about
+    ``4 n / accuracy`` per rank) are fetched and sorted to read the exact value.
+    """
+    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = v.count()
+    if n == 0:
+        return {}
+    out: dict[int, float] = {}
+    for r in ranks:
+        # The sketch's rank error is at most n / accuracy; the bracket leaves twice that,
+        # and widens (up to three times) should a bracket ever miss.
+        for widen in (2.0, 8.0, 32.0):
+            margin = widen * n / accuracy + 1
+            ps = [min(max((r - margin) / n, 0.0), 1.0), min(max((r + margin) / n, 0.0), 1.0)]
+            lo, hi = v.agg(F.percentile_approx("v", ps, accuracy).alias("b")).first()["b"]
+            below = v.filter(F.col("v") < lo).count()
+            window = sorted(x[0] for x in v.filter(F.col("v").between(lo, hi)).collect())
+            k = r - below - 1
+            if 0 <= k < len(window):
+                out[r] = window[k]
+                break
+        else:
+            raise RuntimeError(f"could not bracket rank {r} of {n}")
+    return out
+
+
+def exact_median(values: DataFrame, col: str) -> float | None:
+    """The median (mean of the two middle values for an even count), NULLs ignored."""
+    n = values.filter(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
+    if n == 0:
+        return None
+    ranks = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
+    stats = order_statistics(values, col, ranks)
+    return sum(stats[r] for r in ranks) / len(ranks)

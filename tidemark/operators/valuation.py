@@ -15,6 +15,7 @@ from tidemark.operators.history import add_model_loc, in_region
 from tidemark.operators.linear import LinearFit, fit_ols, indicator_design, known_level
 from tidemark.operators.market import _rate, blended_sqft
 from tidemark.operators.neighbours import neighbour_candidates
+from tidemark.operators.quantiles import exact_median
 
 COHORT_COLUMNS = [
     "update_id", "pid", "status", "price", "sqft", "rate", "postal_first", "loc_bin", "model_loc", "lat", "lon",
@@ -168,15 +169,16 @@ def predict_sale_price(cohort: DataFrame, k: int | None = None) -> DataFrame:
 def value_scores(predicted: DataFrame) -> DataFrame:
     """Excess value of each prediction and its robust z-score (median and scaled MAD).
 
-    The two medians are exact single-value aggregates over the scored rows.
+    Both medians are exact; each is read from a sketch-bracketed window of values, so no
+    task or driver holds the whole column.
     """
     rows = predicted.withColumn("xsv", F.col("pred") - F.col("price")).withColumn(
         "xsv_pct", F.try_divide(F.col("xsv"), F.nullif(F.col("price").cast("double"), F.lit(0.0)))
     ).checkpoint()
-    med = rows.agg(F.median("xsv_pct")).first()[0]
+    med = exact_median(rows, "xsv_pct")
     if med is None:
         return rows.withColumn("xsv_z", F.lit(None).cast("double"))
-    mad = rows.agg(F.median(F.abs(F.col("xsv_pct") - F.lit(med)))).first()[0]
+    mad = exact_median(rows.select(F.abs(F.col("xsv_pct") - F.lit(med)).alias("dev")), "dev")
     scale = config.MAD_SCALE * mad if mad else None
     z = (F.col("xsv_pct") - F.lit(med)) / F.lit(scale) if scale else F.lit(None).cast("double")
     return rows.withColumn("xsv_z", z)

@@ -19,11 +19,11 @@ REPORT_EVENT_COLUMNS = [
 ]
 
 
-def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_history(spark: SparkSession, data_dir: str, with_description: bool = False) -> DataFrame:
     """The wide event-property-geocode relation of a warehouse folder."""
     prepare(spark)
     t = Tables(spark, data_dir)
-    return H.history(t.listing_updates, t.property_records, t.geocodes)
+    return H.history(t.listing_updates, t.property_records, t.geocodes, with_description)
 
 
 def load_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -1,11 +1,16 @@
 WITH props AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY prop_id ORDER BY last_update DESC NULLS LAST) AS rn
+        SELECT *, row_number() OVER (
+            PARTITION BY prop_id ORDER BY last_update DESC NULLS LAST, address DESC NULLS LAST,
+            mls_no DESC NULLS LAST, pid DESC NULLS LAST, loc_bin DESC NULLS LAST, type DESC NULLS LAST,
+            postal DESC NULLS LAST, list_date DESC NULLS LAST) AS rn
         FROM property_records WHERE prop_id IS NOT NULL) WHERE rn = 1),
 geo AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
-            PARTITION BY address ORDER BY (osm_id IS NOT NULL) DESC, osm_importance DESC NULLS LAST) AS rn
+            PARTITION BY address ORDER BY (osm_id IS NOT NULL) DESC, osm_importance DESC NULLS LAST,
+            lat DESC NULLS LAST, lon DESC NULLS LAST, osm_id DESC NULLS LAST, place_id DESC NULLS LAST,
+            osm_type DESC NULLS LAST, osm_displayname DESC NULLS LAST) AS rn
         FROM geocodes WHERE address IS NOT NULL) WHERE rn = 1),
 hist AS (
     SELECT u.update_id, u.prop_id, u.datetime::TIMESTAMP AS datetime, u.status, u.price, u.days_on_market,
