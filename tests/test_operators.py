@@ -184,3 +184,51 @@ def test_order_statistics_are_exact(spark):
     assert exact_median(df, "v") == float(np.median(clean))
     even = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (20.0,), (None,)], "v double")
     assert exact_median(even, "v") == 6.0
+
+
+def _r_style_fit(X: np.ndarray, y: np.ndarray, tol: float = 1e-7):
+    """Least squares keeping columns in order, dropping any within tol of the span of earlier ones."""
+    kept: list[int] = []
+    for j in range(X.shape[1]):
+        col = X[:, j]
+        norm = np.linalg.norm(col)
+        if norm == 0:
+            continue
+        if kept:
+            resid = col - X[:, kept] @ np.linalg.lstsq(X[:, kept], col, rcond=None)[0]
+        else:
+            resid = col
+        if np.linalg.norm(resid) > tol * norm:
+            kept.append(j)
+    beta = np.linalg.lstsq(X[:, kept], y, rcond=None)[0]
+    return kept, beta
+
+
+def test_hedonic_predictions_match_a_local_fit(spark, sf001):
+    from tidemark.operators import hedonic as HM
+    from tidemark.plans.report import load_history
+
+    feats = HM.hedonic_features(load_history(spark, sf001)).checkpoint()
+    split = HM.split_rows(feats, "sold").toPandas()
+    got = HM.model_predictions(feats, "hedonic", "sold").toPandas()
+    train = split[split.role == "train"].dropna(subset=["model_loc", "sqft_dummy", "bathrooms", "parcel"])
+    test = split[split.role == "test"]
+    locs, styles = sorted(train.model_loc.unique()), sorted(train.style_bin.unique())
+
+    def design(df):
+        cols = [np.ones(len(df))]
+        loc = {lv: (df.model_loc == lv).to_numpy(float) for lv in locs[1:]}
+        sty = {sv: (df.style_bin == sv).to_numpy(float) for sv in styles[1:]}
+        sq = df.sqft_dummy.to_numpy(float)
+        cols += list(loc.values()) + [sq] + list(sty.values()) + [df.bathrooms.to_numpy(float)]
+        cols += [c * sq for c in loc.values()]
+        cols += [lc * sc for sc in sty.values() for lc in loc.values()]
+        condo = df.is_condo.to_numpy(float)
+        cols += [condo * np.log2(df.floor.to_numpy(float) + 1), condo * df.parcel.to_numpy(float)]
+        return np.column_stack(cols)
+
+    kept, beta = _r_style_fit(design(train), train.price.to_numpy(float))
+    ok = test.model_loc.isin(locs) & test.style_bin.isin(styles) & test.bathrooms.notna() & test.parcel.notna()
+    want = design(test[ok])[:, kept] @ beta
+    got = got.set_index("update_id").loc[test[ok].update_id, "pred"].to_numpy(float)
+    assert np.allclose(got, want, rtol=1e-6, atol=1e-3)

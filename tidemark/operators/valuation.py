@@ -133,14 +133,17 @@ def local_rate(cohort: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def _price_design(style_levels: list, age_mean: float) -> dict:
+    """Main effects first, then one local-rate-times-area slope per style level."""
     d = {
-        f"rate_sqft_{s}": F.when(F.col("style") == F.lit(s), F.col("local_rate") * F.col("sqft")).otherwise(F.lit(0.0))
-        for s in style_levels
+        "garage": F.col("garage").cast("double"),
+        "bathrooms": F.col("bathrooms").cast("double"),
+        "building_age": F.coalesce(F.col("building_age").cast("double"), F.lit(age_mean)),
+        "waterfront_access": F.coalesce(F.col("waterfront").contains("Access:"), F.lit(False)).cast("double"),
     }
-    d["garage"] = F.col("garage").cast("double")
-    d["bathrooms"] = F.col("bathrooms").cast("double")
-    d["building_age"] = F.coalesce(F.col("building_age").cast("double"), F.lit(age_mean))
-    d["waterfront_access"] = F.coalesce(F.col("waterfront").contains("Access:"), F.lit(False)).cast("double")
+    d.update({
+        f"rate_sqft[{s}]": F.when(F.col("style") == F.lit(s), F.col("local_rate") * F.col("sqft")).otherwise(F.lit(0.0))
+        for s in style_levels
+    })
     return d
 
 
