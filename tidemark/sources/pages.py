@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.tables import spread
+
 _WS = re.compile(r"\s+")
 TITLE_SUFFIX = " - Listing Sheet"
 MISSING_DESCRIPTION = "Missing description"
@@ -188,12 +190,12 @@ def _indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def parsed_sheets(pages: DataFrame) -> DataFrame:
     """One parsed row per distinct stored page: url, fetched_at, title, description, fields."""
-    return pages.select("url", "fetched_at", "html").distinct().mapInPandas(_sheets, SHEET_SCHEMA)
+    return spread(pages.select("url", "fetched_at", "html").distinct()).mapInPandas(_sheets, SHEET_SCHEMA)
 
 
 def crawl_index_pages(index_pages: DataFrame) -> DataFrame:
     """Listing links, their count and the next-page flag of each distinct result page."""
-    return index_pages.select("url", "fetched_at", "html").distinct().mapInPandas(_indexes, INDEX_SCHEMA)
+    return spread(index_pages.select("url", "fetched_at", "html").distinct()).mapInPandas(_indexes, INDEX_SCHEMA)
 
 
 def page_reject_reason(title) -> F.Column:

@@ -94,3 +94,15 @@ class Tables:
         if name in SCHEMAS:
             return scan_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Text-heavy inputs (raw lines, HTML pages) cost far more per row than they weigh on
+    disk; a table stored as one large row group would otherwise be parsed by one task.
+    Inputs that already span enough partitions are returned as they are, so a large scan
+    is never reshuffled.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
