@@ -35,18 +35,3 @@ def keep_first(
     row = F.struct(*[F.col(c) for c in cols])
     pick = F.max_by(row, ordering) if descending else F.min_by(row, ordering)
     return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
-
-
-def keep_first_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
-    """Window form of :func:`keep_first`, for when the order mixes directions.
-
-    ``order`` is a list of sort expressions such as ``F.col('x').desc()``.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -209,12 +209,15 @@ def price_area_fit(events: DataFrame, since: _dt.date | None = None) -> DataFram
 
 
 def price_changes(events: DataFrame) -> DataFrame:
-    """Relative price change of each event from the same parcel's previous event."""
-    w = Window.partitionBy("pid").orderBy("datetime", "update_id")
-    prev = F.lag("price").over(w)
-    out = events.filter(F.col("pid").isNotNull()).select(
-        "pid", "update_id", "prop_id", "datetime", "status", "price", prev.alias("prev_price")
-    )
+    """Relative price change of each event from the same parcel's previous event.
+
+    The previous event is found by sequence number rather than a window per parcel, so a
+    parcel with very many events does not land in one task.
+    """
+    from tidemark.operators.sequence import with_previous
+
+    rows = events.filter(F.col("pid").isNotNull()).select("pid", "update_id", "prop_id", "datetime", "status", "price")
+    out = with_previous(rows, "pid", ["datetime", "update_id"], "price", "prev_price", ["prop_id", "status", "price"])
     change = F.try_divide((F.col("price") - F.col("prev_price")).cast("double"), F.col("prev_price").cast("double"))
     return out.withColumn("change", change).filter(F.col("change").isNotNull() & (F.abs("change") < 0.5))
 
