@@ -149,10 +149,11 @@ def _price_design(style_levels: list, age_mean: float) -> dict:
 
 def fit_sale_price(rated: DataFrame) -> tuple[LinearFit, dict, list]:
     """Fit price on the local rate times area by style, garage, bathrooms, age and waterfront."""
-    train = rated.filter((F.col("status") == "Sold") & F.col("style").isNotNull())
-    age_mean = train.agg(F.avg("building_age")).first()[0]
+    sold = rated.filter(F.col("status") == "Sold")
+    age_mean = sold.agg(F.avg("building_age")).first()[0]
     age_mean = float(age_mean) if age_mean is not None else 0.0
-    _, styles = indicator_design(train.filter(F.col("local_rate").isNotNull() & F.col("sqft").isNotNull()), "style", "")
+    train = sold.filter(F.col("style").isNotNull())
+    _, styles = indicator_design(train, "style", "")
     design = _price_design(styles, age_mean)
     guard = F.col("local_rate").isNotNull() & F.col("sqft").isNotNull()
     fit = fit_ols(train.filter(guard), F.col("price"), design)
