@@ -243,3 +243,18 @@ def test_previous_row_by_sequence_equals_window(spark):
     by_sequence = {(r.k, r.t): r.prev for r in with_previous(df, "k", ["t"], "v", "prev", max_key_rows=1).collect()}
     assert by_window == by_sequence
     assert by_window[(1, 2)] == 101.0 and by_window[(3, 5)] is None and by_window[(None, 99)] is None
+
+
+def test_loess_bandwidth_is_the_span_neighbour_distance(spark):
+    from tidemark.operators.smoothing import _span_distance
+
+    rng = np.random.default_rng(5)
+    xs = np.round(rng.uniform(0, 100, size=500), 1)
+    rows = [("g", float(x), 500, float(x0), p) for p, x0 in enumerate([0.0, 37.5, 100.0]) for x in xs]
+    df = spark.createDataFrame(rows, "g string, x double, n long, x0 double, point int").withColumn(
+        "d", F.abs(F.col("x") - F.col("x0"))
+    )
+    for accuracy in (10000, 50):
+        got = {r.point: r.h for r in _span_distance(df, ["g", "point"], 0.75, accuracy).collect()}
+        for p, x0 in enumerate([0.0, 37.5, 100.0]):
+            assert got[p] == np.sort(np.abs(xs - x0))[int(np.floor(0.75 * 500)) - 1]
