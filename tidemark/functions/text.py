@@ -50,8 +50,8 @@ def as_timestamp(c: Column) -> Column:
 
 def drop_label(field: Column, label: str) -> Column:
     """The field with its first occurrence of ``label`` removed, trimmed; missing values are NULL."""
-    parts = F.split(field, re.escape(label), 2)
-    value = strip_ws(F.array_join(parts, ""))
+    removed = F.regexp_replace(field, "(?s)^(.*?)" + re.escape(label), "$1")
+    value = strip_ws(removed)
     return F.when(~value.isin(config.MISSING_VALUES), value)
 
 
