@@ -258,3 +258,15 @@ def test_loess_bandwidth_is_the_span_neighbour_distance(spark):
         got = {r.point: r.h for r in _span_distance(df, ["g", "point"], 0.75, accuracy).collect()}
         for p, x0 in enumerate([0.0, 37.5, 100.0]):
             assert got[p] == np.sort(np.abs(xs - x0))[int(np.floor(0.75 * 500)) - 1]
+
+
+def test_display_formats(spark):
+    from tidemark.functions import display as D
+
+    df = spark.createDataFrame([(376904.33, -1234.5, 0.025449, 29480.82, "Halifax, Off Peninsula")],
+                               "a double, b double, c double, d double, t string")
+    r = df.select(
+        D.dollars(F.col("a")), D.dollars(F.col("b")), D.thousands(F.col("a")), D.percent(F.col("c")),
+        D.significant(F.col("d")), D.truncate(F.col("t")), D.week_range(F.lit(dt.date(2020, 8, 31))),
+    ).first()
+    assert list(r) == ["$376,904", "-$1,234", "$377k", "2.54%", 29500.0, "Halifax, Off ...", "Dates: 8/31 - 9/6"]
