@@ -23,24 +23,29 @@ def cohort(spark: SparkSession, data_dir: str, materialise: bool = False) -> Dat
 
 
 def valuation_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the valuation trains and scores on: Halifax-area homes under $1M with an area."""
     return cohort(spark, data_dir).select(*V.COHORT_COLUMNS)
 
 
 def unsold_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-sale cohort rows of parcels without a sale: the listings the price model scores."""
     return V.unsold_listings(cohort(spark, data_dir)).select(
         "update_id", "prop_id", "pid", "datetime", "price", "sqft", "rate"
     )
 
 
 def area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sold price per square foot by postal prefix and by location: the fallback rates."""
     return V.area_rates(cohort(spark, data_dir))
 
 
 def knn_rate(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Inverse-distance-weighted mean rate of the nearest sales at each cohort location."""
     return V.knn_rate(cohort(spark, data_dir, True), k)
 
 
 def local_rate(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Each cohort row's location rate: nearest sales, else postal-prefix mean, else location mean."""
     return V.local_rate(cohort(spark, data_dir, True), k).select(
         "update_id", "pid", "status", "price", "local_rate", "source"
     )
@@ -52,6 +57,7 @@ def predicted(spark: SparkSession, data_dir: str, k: int | None = None) -> DataF
 
 
 def predict_sale_price(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Predicted sale price of each unsold for-sale listing from the sale-price regression."""
     return predicted(spark, data_dir, k).select("update_id", "pid", "price", "pred")
 
 
@@ -61,24 +67,30 @@ def scored(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFram
 
 
 def value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess value of each prediction over the asking price and its robust z-score."""
     return scored(spark, data_dir).select("update_id", "pid", "price", "pred", "xsv", "xsv_pct", "xsv_z")
 
 
 def latest_in_area(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """The most recently scraped scored listings on the Halifax peninsula."""
     return V.latest_in_area(scored(spark, data_dir), n)
 
 
 def most_overpriced(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF, n: int = 15) -> DataFrame:
+    """Recently listed homes asking most above the model's price."""
     return V.most_overpriced(scored(spark, data_dir), as_of, n)
 
 
 def most_underpriced(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF, n: int = 15) -> DataFrame:
+    """Recently listed homes asking most below the model's price."""
     return V.most_underpriced(scored(spark, data_dir), as_of, n)
 
 
 def search_street(spark: SparkSession, data_dir: str, pattern: str = "Alder") -> DataFrame:
+    """Scored listings whose address matches a pattern, newest first."""
     return V.search_street(scored(spark, data_dir), pattern)
 
 
 def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display rows of scored listings: date, street with unit, area, prices, size and score."""
     return V.listing_table(scored(spark, data_dir))

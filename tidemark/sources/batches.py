@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,26 @@ def record_lines(records: DataFrame) -> DataFrame:
     return records.select(F.concat(F.array_join(parts, "\t"), F.lit("\t")).alias("value"))
 
 
-def write_raw_batch(records: DataFrame, folder: str) -> None:
-    """Append the records as raw batch lines under ``folder``."""
-    record_lines(records).write.mode("append").text(folder)
+def write_raw_batch(records: DataFrame, folder: str, run: str) -> str:
+    """Write the records as one raw batch file ``folder/listings_<run>.csv`` and return its path.
+
+    A batch file holds one scraper run, so it is written by one task into a staging
+    folder made for this call, then moved into place; the staging folder is removed.
+    ``run`` is the run's digits (date and run number, e.g. '2020090701').
+    """
+    if not run.isdigit():
+        raise ValueError("run must be digits, e.g. 2020090701")
+    spark = records.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    staging = f"{folder.rstrip('/')}/_staging-{run}-{uuid.uuid4().hex[:8]}"
+    record_lines(records).coalesce(1).write.mode("error").text(staging)
+    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = staging_path.getFileSystem(conf)
+    parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/listings_{run}.csv")
+    if fs.exists(target):
+        raise FileExistsError(str(target))
+    fs.rename(parts[0], target)
+    fs.delete(staging_path, True)
+    return str(target)
