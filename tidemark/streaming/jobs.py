@@ -15,16 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import market as M
-from tidemark.operators.dedup import keep_first
+from tidemark import config
+from tidemark.functions.time import flow_of
 from tidemark.operators.history import best_geocodes, latest_properties, report_cohort
 from tidemark.plans import warehouse as WH
 from tidemark.session import prepare
 from tidemark.sources.tables import SCHEMAS, UPDATE_COLUMNS
 
-FIRST_EVENT_COLUMNS = ["prop_id", "status", "price", "datetime", "update_id"]
-
-
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -169,6 +166,56 @@ def stream_latest_status(
     return read_table_version(spark, state_table, schema)
 
 
+MOVE_SCHEMA = "status string, old_day date, new_day date"
+FIRST_STATE_SCHEMA = "datetime timestamp, update_id long"
+DAILY_SCHEMA = "day date, status string, n bigint"
+
+
+def _first_event_moves(key, batches, state):
+    """Keep each (prop_id, status, price)'s first observation; emit the day it moves from and to.
+
+    Runs once per key and micro-batch inside ``applyInPandasWithState``. A key's first
+    observation can only move earlier; nothing is emitted when it does not move.
+    """
+    import pandas as pd
+
+    best = None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        top = pdf.sort_values(["datetime", "update_id"]).iloc[0]
+        cand = (pd.Timestamp(top["datetime"]), int(top["update_id"]))
+        best = cand if best is None or cand < best else best
+    if best is None:
+        return
+    old = None
+    if state.exists:
+        ts, uid = state.get
+        old = (pd.Timestamp(ts), int(uid))
+    if old is not None and old <= best:
+        return
+    state.update((best[0].to_pydatetime(), best[1]))
+    yield pd.DataFrame({
+        "status": [key[1]],
+        "old_day": [old[0].date() if old is not None else None],
+        "new_day": [best[0].date()],
+    })
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
 def stream_daily_flow(
     spark: SparkSession,
     updates_inbox: str,
@@ -181,11 +228,13 @@ def stream_daily_flow(
 ) -> DataFrame:
     """Keep the daily inventory-flow table current while update events stream in.
 
-    Events are joined to the static property and geocode tables and reduced, by a streaming
-    aggregation keyed by (prop_id, status, price), to the first observation of each; each
-    micro-batch merges the changed first observations into a stored table of them and
-    rewrites the daily counts from it. A late or replayed row can only move a key's first
-    observation earlier, so the result does not depend on arrival order.
+    Events are joined to the static property and geocode tables; a stateful operator keyed
+    by (prop_id, status, price) keeps each key's first observation in the state store and
+    emits only the keys whose first observation moved, with the day it left and the day it
+    reached. Each micro-batch turns those moves into +1/-1 adjustments and writes the next
+    version of the daily table from the previous one, so the work per batch follows the
+    batch, not the history. A replayed batch rebuilds its version from the version before
+    it, so nothing is counted twice. Late rows of any age move counts between days.
     """
     prepare(spark)
     props = latest_properties(properties).select("prop_id", "address", "loc_bin", "type", "mls_no")
@@ -196,28 +245,50 @@ def stream_daily_flow(
         .parquet(updates_inbox)
     )
     hist = stream.join(props, "prop_id", "left").join(geo, "address", "left")
-    firsts = (
-        report_cohort(hist)
-        .groupBy("prop_id", "status", "price")
-        .agg(F.min_by(F.struct("datetime", "update_id"), F.struct("datetime", "update_id")).alias("f"))
-        .select("prop_id", "status", "price", "f.datetime", "f.update_id")
-    )
-    first_schema = "prop_id bigint, status string, price bigint, datetime timestamp, update_id bigint"
-    events_table = f"{result_table}/_first_events"
+    flows = report_cohort(hist).filter(flow_of(F.col("status")).isNotNull())
+    moves = flows.select("prop_id", "status", "price", "datetime", "update_id").groupBy(
+        "prop_id", "status", "price"
+    ).applyInPandasWithState(_first_event_moves, MOVE_SCHEMA, FIRST_STATE_SCHEMA, "append", "NoTimeout")
+    daily_dir = f"{result_table}/daily"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def apply_moves(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        current = read_table_version(s, events_table, first_schema)
-        both = current.unionByName(batch.select(*FIRST_EVENT_COLUMNS))
-        merged = keep_first(both, ["prop_id", "status", "price"], ["datetime", "update_id"]).checkpoint()
-        _replace_table(s, merged, events_table, batch_id)
-        _replace_table(s, M.daily_status_volume(merged), f"{result_table}/daily", batch_id)
+        earlier = [v for v in _versions(s, daily_dir) if v < batch_id]
+        base = (
+            s.read.schema(DAILY_SCHEMA).parquet(f"{daily_dir}/v={earlier[-1]:012d}")
+            if earlier else s.createDataFrame([], DAILY_SCHEMA)
+        )
+        adjust = batch.select(
+            "status",
+            F.explode(F.array(
+                F.struct(F.col("new_day").alias("day"), F.lit(1).alias("d")),
+                F.struct(F.col("old_day").alias("day"), F.lit(-1).alias("d")),
+            )).alias("m"),
+        ).filter(F.col("m.day").isNotNull()).select(F.col("m.day").alias("day"), "status", F.col("m.d").alias("n"))
+        nxt = (
+            base.unionByName(adjust.select("day", "status", F.col("n").cast("long")))
+            .groupBy("day", "status").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") != 0)
+        )
+        nxt.write.mode("overwrite").parquet(f"{daily_dir}/v={batch_id:012d}")
 
     q = (
-        firsts.writeStream.outputMode("update").foreachBatch(merge)
+        moves.writeStream.outputMode("append").foreachBatch(apply_moves)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     q.awaitTermination()
-    return read_table_version(spark, f"{result_table}/daily", "day date, status string, n bigint, signed_n bigint")
+    return read_daily_flow(spark, result_table)
+
+
+def read_daily_flow(spark: SparkSession, result_table: str) -> DataFrame:
+    """The latest version of a daily-flow table, with exits signed negative."""
+    daily_dir = f"{result_table}/daily"
+    versions = _versions(spark, daily_dir)
+    if not versions:
+        daily = spark.createDataFrame([], DAILY_SCHEMA)
+    else:
+        daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{daily_dir}/v={versions[-1]:012d}")
+    signed = F.when(F.col("status").isin(*config.ENTRY_STATUSES), F.col("n")).otherwise(-F.col("n"))
+    return daily.select("day", "status", "n", signed.alias("signed_n"))
