@@ -270,3 +270,15 @@ def test_display_formats(spark):
         D.significant(F.col("d")), D.truncate(F.col("t")), D.week_range(F.lit(dt.date(2020, 8, 31))),
     ).first()
     assert list(r) == ["$376,904", "-$1,234", "$377k", "2.54%", 29500.0, "Halifax, Off ...", "Dates: 8/31 - 9/6"]
+
+
+def test_grouped_median_is_exact(spark):
+    from tidemark.operators.quantiles import grouped_median
+
+    rng = np.random.default_rng(2)
+    rows = [("a", float(x)) for x in rng.integers(0, 40, size=801)] + [("b", 1.0), ("b", 4.0), (None, 3.0), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for accuracy in (10000, 20):
+        got = {r.g: r.median for r in grouped_median(df, ["g"], "v", accuracy).collect()}
+        a = np.array([x for g, x in rows if g == "a"])
+        assert got["a"] == float(np.median(a)) and got["b"] == 2.5 and got[None] == 3.0 and "c" not in got

@@ -365,11 +365,15 @@ def active_inventory_by_area(hist: DataFrame, as_of: _dt.datetime = config.DEFAU
     latest = rows.groupBy("prop_id").agg(
         F.max_by(F.struct("status", "price", "loc_bin", "type"), F.struct("datetime", "update_id")).alias("r")
     ).select("r.*")
-    return (
-        latest.filter(F.col("status").isin("For Sale", "Pending"))
-        .groupBy("loc_bin", "type")
-        .agg(F.count(F.lit(1)).alias("n_active"), F.median("price").cast("double").alias("median_price"))
+    from tidemark.operators.quantiles import grouped_median
+
+    active = latest.filter(F.col("status").isin("For Sale", "Pending"))
+    counts = active.groupBy("loc_bin", "type").agg(F.count(F.lit(1)).alias("n_active"))
+    medians = grouped_median(active, ["loc_bin", "type"], "price").select(
+        F.col("loc_bin").alias("_lb"), F.col("type").alias("_ty"), F.col("median").alias("median_price")
     )
+    on = counts["loc_bin"].eqNullSafe(medians["_lb"]) & counts["type"].eqNullSafe(medians["_ty"])
+    return counts.join(medians, on, "left").select("loc_bin", "type", "n_active", "median_price")
 
 
 def relisted_properties(properties: DataFrame) -> DataFrame:

@@ -88,3 +88,40 @@ def exact_median(values: DataFrame, col: str) -> float | None:
     ranks = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
     stats = order_statistics(values, col, ranks)
     return sum(stats[r] for r in ranks) / len(ranks)
+
+
+def grouped_median(df: DataFrame, keys: list[str], col: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact median of ``col`` per group (mean of the two middle values for an even count).
+
+    Per group, a quantile sketch brackets the middle ranks; only the values inside the
+    bracket are gathered and sorted (all values for groups of at most ``accuracy`` rows),
+    so a group holding most of the rows never brings them together in one task.
+    Returns ``keys``, ``n`` (non-NULL values) and ``median``.
+    """
+    if not keys:
+        raise ValueError("grouped_median needs at least one key; use exact_median for a whole column")
+    v = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    stats = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)], accuracy).alias("_b"),
+    )
+    small = F.col("n") <= accuracy
+    stats = stats.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], "n",
+        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[0]).alias("_lo"),
+        F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[1]).alias("_hi"),
+    )
+    on = F.col(keys[0]).eqNullSafe(F.col(f"_k_{keys[0]}"))
+    for k in keys[1:]:
+        on = on & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = v.join(stats, on).select(*keys, "_v", "n", "_lo", "_hi")
+    win = joined.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.array_sort(F.collect_list(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_v")))).alias("_w"),
+    )
+    lo_rank = F.floor((F.col("n") + 1) / 2).cast("int") - F.col("_below").cast("int")
+    hi_rank = F.floor(F.col("n") / 2).cast("int") + 1 - F.col("_below").cast("int")
+    median = (F.try_element_at("_w", lo_rank) + F.try_element_at("_w", hi_rank)) / 2
+    return win.select(*keys, "n", median.alias("median"))
