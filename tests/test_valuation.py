@@ -132,3 +132,49 @@ def test_price_surface_matches_direct_evaluation(spark, sf001):
         assert z == pytest.approx(beta[0], rel=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_sale_price_predictions_match_a_local_fit(spark, sf001):
+    from tests.test_operators import _r_style_fit
+
+    c = valuation.cohort(spark, sf001).toPandas()
+    knn = brute_knn(c)
+    sold_rates = c[(c.status == "Sold") & c.rate.notna()]
+    by_postal = sold_rates.groupby("postal_first", dropna=False).rate.mean()
+    by_loc = sold_rates.groupby("model_loc", dropna=False).rate.mean()
+
+    def rate_of(r):
+        v = knn.get((r.lat, r.lon)) if not (pd.isna(r.lat) or pd.isna(r.lon)) else None
+        if v is None or math.isnan(v):
+            v = by_postal.get(r.postal_first if isinstance(r.postal_first, str) else np.nan)
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            v = by_loc.get(r.model_loc if isinstance(r.model_loc, str) else np.nan)
+        return np.nan if v is None else v
+
+    c["local_rate"] = [rate_of(r) for r in c.itertuples(index=False)]
+    sold = c[c.status == "Sold"]
+    age_mean = sold.building_age.mean()
+    train = sold[sold["style"].notna()]
+    styles = sorted(train["style"].unique())
+
+    def design(df):
+        age = df.building_age.fillna(age_mean).to_numpy(float)
+        wf = df.waterfront.fillna("").str.contains("Access:").to_numpy(float)
+        cols = [np.ones(len(df)), df.garage.astype(float).to_numpy(), df.bathrooms.to_numpy(float), age, wf]
+        cols += [(df["style"] == s).to_numpy(float) * df.local_rate.to_numpy(float) * df.sqft.to_numpy(float) for s in styles]
+        return np.column_stack(cols)
+
+    ok_train = train.garage.notna() & train.bathrooms.notna() & train.local_rate.notna() & train.sqft.notna()
+    kept, beta = _r_style_fit(design(train[ok_train]), train[ok_train].price.to_numpy(float))
+    sold_pids = set(sold.pid.dropna())
+    has_null_sold = sold.pid.isna().any()
+    fs = c[(c.status == "For Sale") & ~c.pid.isin(sold_pids)]
+    if has_null_sold:
+        fs = fs[fs.pid.notna()]
+    ok = fs["style"].isin(styles) & fs.garage.notna() & fs.bathrooms.notna() & fs.local_rate.notna() & fs.sqft.notna()
+    pred = design(fs[ok])[:, kept] @ beta
+    want = {(u, p): v for u, p, v in zip(fs[ok].update_id, fs[ok].pid, pred) if v < 1500000}
+    got = {(r.update_id, r.pid): r.pred for r in valuation.predict_sale_price(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, rel=1e-6)
