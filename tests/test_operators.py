@@ -76,6 +76,7 @@ def test_full_record_parses(spark):
 
 
 def test_comma_lines_are_repaired(spark):
+    # A made-up comma-joined line of the older batch files.
     line = "2020-04-02 07:25:35.223765,2243 Eelgrass Lane, Dartmouth, B2V4T8,https://x.example/cutsheet/1,Nice.,Status: Pending,Price $470,900"
     lines = spark.createDataFrame([("listings_1.csv", 1, line)], "source_file string, line_no int, value string")
     f = P.repair_split_lines(lines).first()["fields"]

@@ -29,6 +29,7 @@ def test_sheet_parsing():
 
 
 def test_index_parsing():
+    # Made-up result-page links.
     html = ('<a href="/p/1">Entered Aug 21</a><a href="/s/1">Save</a><a href="/p/2">1 day on market</a>'
             '<a href="/p/3">12 days on market</a><a href="/n"> NEXT &raquo; </a>')
     p = PG.parse_index(html)
