@@ -183,6 +183,7 @@ def test_order_statistics_are_exact(spark):
     got = order_statistics(df, "v", [1, 1500, 3001], accuracy=100)
     assert got == {1: clean[0], 1500: clean[1499], 3001: clean[3000]}
     assert exact_median(df, "v") == float(np.median(clean))
+    assert exact_median(df, "v", accuracy=100) == float(np.median(clean))
     even = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (20.0,), (None,)], "v double")
     assert exact_median(even, "v") == 6.0
 

@@ -80,14 +80,30 @@ def order_statistics(values: DataFrame, col: str, ranks: list[int], accuracy: in
     return out
 
 
-def exact_median(values: DataFrame, col: str) -> float | None:
-    """The median (mean of the two middle values for an even count), NULLs ignored."""
-    n = values.filter(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
+def exact_median(values: DataFrame, col: str, accuracy: int = QUANTILE_ACCURACY) -> float | None:
+    """The median (mean of the two middle values for an even count), NULLs and NaN ignored.
+
+    Two passes: the count with a sketch bracket around the middle, then the count below
+    the bracket with the values inside it (all values when there are at most ``accuracy``).
+    """
+    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    margin = 3.0 / accuracy
+    first = v.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [0.5 - margin, 0.5 + margin], accuracy).alias("b")).first()
+    n = int(first["n"])
     if n == 0:
         return None
+    lo, hi = (float("-inf"), float("inf")) if n <= accuracy else tuple(first["b"])
+    second = v.agg(
+        F.count_if(F.col("v") < lo).alias("below"),
+        F.array_sort(F.collect_list(F.when(F.col("v").between(lo, hi), F.col("v")))).alias("w"),
+    ).first()
+    below, window = int(second["below"]), second["w"]
     ranks = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
-    stats = order_statistics(values, col, ranks)
-    return sum(stats[r] for r in ranks) / len(ranks)
+    picked = [window[r - below - 1] for r in ranks if 0 <= r - below - 1 < len(window)]
+    if len(picked) != len(ranks):
+        stats = order_statistics(values.select(F.col(col)), col, ranks, accuracy)
+        picked = [stats[r] for r in ranks]
+    return sum(picked) / len(picked)
 
 
 def grouped_median(df: DataFrame, keys: list[str], col: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

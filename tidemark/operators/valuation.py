@@ -75,11 +75,17 @@ def knn_rate(cohort: DataFrame, k: int | None = None) -> DataFrame:
     spot keeps at most ``k + 1`` sales (a per-key limit Spark applies before the shuffle);
     a spot holding a large share of all sales therefore cannot flood the join.
     """
-    k = k or default_k(cohort)
-    train = cohort.filter(
+    is_train = (
         (F.col("status") == "Sold") & F.col("rate").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
-    sd = train.agg(F.stddev_samp("lat").alias("slat"), F.stddev_samp("lon").alias("slon")).first()
+    train = cohort.filter(is_train)
+    # One pass gives the neighbour count and the coordinate scales.
+    sd = cohort.agg(
+        F.count_if(F.col("status") == "Sold").alias("n_sold"),
+        F.stddev_samp(F.when(is_train, F.col("lat"))).alias("slat"),
+        F.stddev_samp(F.when(is_train, F.col("lon"))).alias("slon"),
+    ).first()
+    k = k or max(1, int(math.floor(KNN_SHARE * sd["n_sold"])))
     slat = sd["slat"] if sd["slat"] else 1.0
     slon = sd["slon"] if sd["slon"] else 1.0
     spot = Window.partitionBy("lat", "lon").orderBy("update_id")
