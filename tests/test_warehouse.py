@@ -47,3 +47,24 @@ def test_backfill_refuses_small_history(spark, sf0001):
     t = Tables(spark, sf0001)
     with pytest.raises(ValueError):
         WH.backfill_legacy_history(spark, t.legacy_history, tempfile.mkdtemp(prefix="backfill-"), min_rows=10**9)
+
+
+def test_compaction_is_idempotent(spark, odd):
+    wh = _warehouse(spark, odd)
+    first = {r.table_name: r for r in WH.compact_stored_tables(spark, wh).collect()}
+    assert any(r.rewritten for r in first.values())
+    for name, r in first.items():
+        stored = WH.read_stored(spark, wh, name)
+        key = {"property_records": "prop_id", "listing_updates": "update_id", "geocodes": "address"}[name]
+        assert stored.count() == r.rows_after == stored.select(key).distinct().count()
+        assert stored.filter(stored[key].isNull()).count() == 0
+    second = WH.compact_stored_tables(spark, wh).collect()
+    assert not any(r.rewritten for r in second)
+
+
+def test_geocoding_twice_appends_nothing_the_second_time(spark, sf0001):
+    t = Tables(spark, sf0001)
+    wh = _warehouse(spark, sf0001)
+    first = WH.geocode_new_addresses(spark, wh, t.gazetteer)
+    assert first.count() > 0
+    assert WH.geocode_new_addresses(spark, wh, t.gazetteer).count() == 0
