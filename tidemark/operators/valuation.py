@@ -61,12 +61,6 @@ def area_rates(cohort: DataFrame) -> DataFrame:
     return by_postal.unionByName(by_loc)
 
 
-def default_k(cohort: DataFrame) -> int:
-    """3% of the cohort's sales, at least one."""
-    n_sold = cohort.filter(F.col("status") == "Sold").count()
-    return max(1, int(math.floor(KNN_SHARE * n_sold)))
-
-
 def knn_rate(cohort: DataFrame, k: int | None = None) -> DataFrame:
     """Inverse-distance-weighted mean rate of the ``k`` nearest sales at each cohort location.
 
