@@ -284,3 +284,17 @@ def test_grouped_median_is_exact(spark):
         got = {r.g: r.median for r in grouped_median(df, ["g"], "v", accuracy).collect()}
         a = np.array([x for g, x in rows if g == "a"])
         assert got["a"] == float(np.median(a)) and got["b"] == 2.5 and got[None] == 3.0 and "c" not in got
+
+
+def test_consolidate_paths_agree(spark, sf0001):
+    from tidemark.operators.warehouse import CONSOLIDATED_COLUMNS
+
+    legacy = spark.read.parquet(f"{sf0001}/legacy_history.parquet")
+    by_mode = consolidate(legacy, ["address", "mls_no"], CONSOLIDATED_COLUMNS)
+    by_counts = consolidate(legacy, ["address", "mls_no"], CONSOLIDATED_COLUMNS, max_key_rows=1)
+    cols = ["address", "mls_no", *CONSOLIDATED_COLUMNS, "last_update", "n_obs"]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
+
+    assert rows(by_mode) == rows(by_counts)

@@ -79,13 +79,39 @@ def assign_property_ids(observations: DataFrame, properties: DataFrame) -> DataF
     return old_ids.unionByName(new_ids)
 
 
-def consolidate(obs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+# Largest number of observations of one key consolidated by a single aggregation buffer.
+MAX_KEY_ROWS = 2_000_000
+
+
+def consolidate(
+    obs: DataFrame, keys: Sequence[str], columns: Sequence[str], max_key_rows: int = MAX_KEY_ROWS
+) -> DataFrame:
     """Per key: each column's most frequent non-NULL value (ties to the smallest), the latest
-    observation time and the number of observations."""
-    aggs = [F.mode(c, True).alias(c) for c in columns]
-    return obs.groupBy(*keys).agg(
-        *aggs, F.max("datetime").alias("last_update"), F.count(F.lit(1)).alias("n_obs")
-    )
+    observation time and the number of observations.
+
+    The built-in ``mode`` keeps a key's distinct values in one buffer; when some key has more
+    than ``max_key_rows`` observations (checked by one partial aggregation) each column is
+    instead counted per (key, value), which spreads a hot key over the value hash, and the
+    winner is picked per key from those counts.
+    """
+    base = obs.groupBy(*keys).agg(F.max("datetime").alias("last_update"), F.count(F.lit(1)).alias("n_obs"))
+    largest = base.agg(F.max("n_obs")).first()[0] or 0
+    if largest <= max_key_rows:
+        aggs = [F.mode(c, True).alias(c) for c in columns]
+        return obs.groupBy(*keys).agg(
+            *aggs, F.max("datetime").alias("last_update"), F.count(F.lit(1)).alias("n_obs")
+        )
+    out = base
+    for c in columns:
+        counted = obs.filter(F.col(c).isNotNull()).groupBy(*keys, c).agg(F.count(F.lit(1)).alias("_cnt"))
+        best = counted.groupBy(*keys).agg(F.min_by(F.col(c), F.struct(-F.col("_cnt"), F.col(c))).alias(c))
+        renamed = best.select(*[F.col(k).alias(f"_k_{k}") for k in keys], c)
+        on = None
+        for k in keys:
+            cond = out[k].eqNullSafe(renamed[f"_k_{k}"])
+            on = cond if on is None else on & cond
+        out = out.join(renamed, on, "left").drop(*[f"_k_{k}" for k in keys])
+    return out.select(*keys, *columns, "last_update", "n_obs")
 
 
 def consolidate_properties(legacy: DataFrame) -> DataFrame:
