@@ -55,3 +55,19 @@ def test_pages_round_trip_through_a_batch_file(spark, sf0001):
         return sorted(tuple(" ".join(f.replace('"', "").split()) for f in r["fields"]) for r in rows)
 
     assert norm(parsed) == norm(want)
+
+
+def test_csv_exports_are_read_with_declared_types(spark):
+    from tidemark.sources.tables import scan_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # A made-up postal code export with the list's original headers.
+    with open(f"{folder}/postal.csv", "w", encoding="utf-8") as fh:
+        fh.write('Postal Code,Place Name,FSA-Province,Latitude,Longitude\n')
+        fh.write('B3K4T8,"Halifax, North",12,44.66,-63.6\n')
+        fh.write('B2Y1A1,Dartmouth,12,oops,-63.5\n')
+    rows = sorted(scan_csv(spark, f"{folder}/postal.csv", "postal_codes").collect())
+    assert [tuple(r) for r in rows] == [
+        ("B2Y1A1", "Dartmouth", 12, None, -63.5),
+        ("B3K4T8", "Halifax, North", 12, 44.66, -63.6),
+    ]

@@ -106,3 +106,33 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+
+
+def snake_case(name: str) -> str:
+    """'FSA-Province' -> 'fsa_province', 'Place Name' -> 'place_name'."""
+    import re
+
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
+def scan_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a header CSV export of a table (quoted multi-line fields allowed).
+
+    Headers are turned into snake_case and the columns cast to the table's declared types;
+    columns the file lacks come out NULL. Every value is read as text first, never inferred.
+    """
+    from pyspark.sql import functions as F
+
+    raw = (
+        spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+        .option("inferSchema", "false").csv(path)
+    )
+    raw = raw.toDF(*[snake_case(c) for c in raw.columns])
+    schema = SCHEMAS[name]
+    cols = []
+    for f in schema.fields:
+        if f.name in raw.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
