@@ -298,3 +298,12 @@ def test_consolidate_paths_agree(spark, sf0001):
         return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
     assert rows(by_mode) == rows(by_counts)
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from tidemark.operators.warehouse import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([(2, 5)], "k int, b int")
+    rows = sorted(tuple(r) for r in union_batches(a, b).collect())
+    assert rows == [(1, "x", None), (2, None, 5)]

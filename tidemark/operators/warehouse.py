@@ -149,3 +149,11 @@ def check_stored_tables(tables: dict[str, DataFrame], keys: dict[str, str]) -> D
         out = out.unionByName(p)
     passed = F.when(F.col("check_name") == "row_count", F.col("value") > 0).otherwise(F.col("value") == 0)
     return out.withColumn("passed", passed)
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Stack parsed batches by column name; a column missing from a batch is NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
