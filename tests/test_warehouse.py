@@ -68,3 +68,14 @@ def test_geocoding_twice_appends_nothing_the_second_time(spark, sf0001):
     first = WH.geocode_new_addresses(spark, wh, t.gazetteer)
     assert first.count() > 0
     assert WH.geocode_new_addresses(spark, wh, t.gazetteer).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_matches_reference_sql(spark, folder):
+    from tests.conftest import assert_same_rows, data_root, duck
+    from tidemark.plans.reference_sql import reference_sql
+
+    root = str(data_root() / folder)
+    t = Tables(spark, root)
+    got = WH.backfill_legacy_history(spark, t.legacy_history, tempfile.mkdtemp(prefix="backfill-"), min_rows=1)
+    assert_same_rows(got, duck(root).execute(reference_sql("backfill_legacy_history")).fetchall())
