@@ -133,3 +133,27 @@ def test_parser_matches_plain_python(spark, folder):
     assert got.keys() == want.keys()
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, (bad[:3], [got[k] for k in bad[:1]], [want[k] for k in bad[:1]])
+
+
+def test_property_ids_follow_the_rules(spark, sf001):
+    t = Tables(spark, sf001)
+    keys = set()
+    for r in t.scrape_lines.collect():
+        if not re.match(r"^listings_[0-9]+\.csv$", r.source_file.rsplit("/", 1)[-1]):
+            continue
+        p = parse(r.value)
+        if p is not None:
+            keys.add((p[1], p[8]))
+    stored: dict = {}
+    max_id = 0
+    for r in t.property_records.collect():
+        if r.prop_id is None:
+            continue
+        max_id = max(max_id, r.prop_id)
+        k = (r.address, r.mls_no)
+        stored[k] = min(stored.get(k, r.prop_id), r.prop_id)
+    new = sorted((k for k in keys if k not in stored), key=lambda k: (k[0] is None, k[0] or "", k[1] is None, k[1] or 0))
+    want = {k: (stored[k], False) for k in keys if k in stored}
+    want.update({k: (max_id + i + 1, True) for i, k in enumerate(new)})
+    got = {(r.address, r.mls_no): (r.prop_id, r.is_new) for r in loading.assign_property_ids(spark, sf001).collect()}
+    assert got == want
