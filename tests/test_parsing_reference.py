@@ -157,3 +157,32 @@ def test_property_ids_follow_the_rules(spark, sf001):
     want.update({k: (max_id + i + 1, True) for i, k in enumerate(new)})
     got = {(r.address, r.mls_no): (r.prop_id, r.is_new) for r in loading.assign_property_ids(spark, sf001).collect()}
     assert got == want
+
+
+def test_ingest_appends_exactly_the_new_events(spark, sf0001):
+    import calendar
+    import tempfile
+
+    from tidemark.plans import warehouse as WH
+    from tidemark.sources.tables import SCHEMAS, table_path
+
+    t = Tables(spark, sf0001)
+    wh = tempfile.mkdtemp(prefix="warehouse-")
+    for name in ("property_records", "listing_updates", "geocodes"):
+        spark.read.schema(SCHEMAS[name]).parquet(table_path(sf0001, name)).write.parquet(table_path(wh, name))
+    ids = {(r.address, r.mls_no): r.prop_id for r in loading.assign_property_ids(spark, sf0001).collect()}
+    stored = {(r.update_id, r.prop_id) for r in t.listing_updates.collect()}
+    want = {}
+    for r in sorted(t.scrape_lines.collect(), key=lambda r: (r.source_file, r.line_no)):
+        if not re.match(r"^listings_[0-9]+\.csv$", r.source_file.rsplit("/", 1)[-1]):
+            continue
+        p = parse(r.value)
+        if p is None or p[1] is None or p[8] is None:
+            continue
+        uid = calendar.timegm(p[0].timetuple()) * 100000 + p[8] % 100000
+        key = (uid, ids[(p[1], p[8])])
+        if key not in stored and key not in want:
+            want[key] = (p[0], p[6], p[7], p[11], r.source_file)
+    got, _ = WH.ingest_lines(spark, wh, t.scrape_lines, t.postal_codes, t.gazetteer)
+    got = {(r.update_id, r.prop_id): (r.datetime, r.status, r.price, r.days_on_market, r.source_file) for r in got.collect()}
+    assert got == want
