@@ -122,12 +122,15 @@ def extract_listing_pages(
     With ``batch_dir`` they are written there as the raw batch file of ``run``; with
     ``failure_log`` the rejected pages' URLs are appended to the failure log.
     """
-    pages = _t(spark, data_dir).listing_pages
-    records = PG.extract_listing_pages(pages)
+    sheets = PG.parsed_sheets(_t(spark, data_dir).listing_pages)
+    if batch_dir or failure_log:
+        # Both outputs come from one parse of the pages.
+        sheets = sheets.checkpoint()
+    records = PG.sheet_records(sheets)
     if batch_dir:
         write_raw_batch(records, batch_dir, run or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M"))
     if failure_log:
-        rejected = PG.quarantine_pages(pages)
+        rejected = PG.rejected_sheets(sheets)
         rejected.select("url", F.to_date("fetched_at").alias("failed_on"), "reason").write.mode("append").parquet(failure_log)
     return records
 

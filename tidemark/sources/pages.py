@@ -207,16 +207,15 @@ def page_reject_reason(title) -> F.Column:
     )
 
 
-def quarantine_pages(pages: DataFrame) -> DataFrame:
-    """Stored pages rejected by the title check, with the reason."""
-    sheets = parsed_sheets(pages)
+def rejected_sheets(sheets: DataFrame) -> DataFrame:
+    """Parsed pages rejected by the title check, with the reason."""
     reason = page_reject_reason(F.col("title"))
     return sheets.select("url", "fetched_at", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def extract_listing_pages(pages: DataFrame) -> DataFrame:
-    """Raw listing records of the accepted pages: url, datetime, title, description, fields."""
-    sheets = parsed_sheets(pages).filter(page_reject_reason(F.col("title")).isNull())
+def sheet_records(sheets: DataFrame) -> DataFrame:
+    """Raw listing records of the parsed pages that pass the title check."""
+    sheets = sheets.filter(page_reject_reason(F.col("title")).isNull())
     return sheets.select(
         "url",
         F.col("fetched_at").alias("datetime"),
@@ -224,3 +223,13 @@ def extract_listing_pages(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("description"), F.lit(MISSING_DESCRIPTION)).alias("description"),
         "fields",
     )
+
+
+def quarantine_pages(pages: DataFrame) -> DataFrame:
+    """Stored pages rejected by the title check, with the reason."""
+    return rejected_sheets(parsed_sheets(pages))
+
+
+def extract_listing_pages(pages: DataFrame) -> DataFrame:
+    """Raw listing records of the accepted pages: url, datetime, title, description, fields."""
+    return sheet_records(parsed_sheets(pages))
