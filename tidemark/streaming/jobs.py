@@ -29,22 +29,27 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _replace_table(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a new version of a small state table and point ``_current`` at it.
+    """Write the next state of a table into the slot not in use, then point ``_current`` at it.
 
-    Versions are written once under ``v=<batch>`` (a replayed batch rewrites its own
-    version); readers follow the pointer, so a half-written version is never read.
+    Two slots alternate, so storage stays at two copies and readers never see a half-written
+    state; the slot being written held the state from two batches back. ``df`` must not read
+    from ``folder`` (checkpoint it first).
     """
-    version = f"{folder}/v={batch_id:012d}"
-    df.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").json(f"{folder}/_current")
+    current = None
+    if _fs_exists(spark, f"{folder}/_current"):
+        current = spark.read.json(f"{folder}/_current").first()["path"]
+    slot = f"{folder}/slot=b" if current == f"{folder}/slot=a" else f"{folder}/slot=a"
+    df.write.mode("overwrite").parquet(slot)
+    pointer = spark.createDataFrame([(slot, batch_id)], "path string, batch long")
+    pointer.coalesce(1).write.mode("overwrite").json(f"{folder}/_current")
 
 
 def read_table_version(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """The current version of a state table written by these jobs (empty before the first batch)."""
+    """The current state of a table written by these jobs (empty before the first batch)."""
     if not _fs_exists(spark, f"{folder}/_current"):
         return spark.createDataFrame([], schema)
     path = spark.read.json(f"{folder}/_current").first()["path"]
-    return spark.read.schema(schema).parquet(path) if isinstance(schema, T.StructType) else spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _batch_lines(files: DataFrame) -> DataFrame:
