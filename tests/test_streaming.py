@@ -45,3 +45,41 @@ def test_latest_status_survives_a_restart(spark, sf0001):
         F.count(F.lit(1)).alias("n_rows"),
     ).select("prop_id", "r.update_id", "r.datetime", "r.status", "r.price", "n_rows")
     assert _rows(got) == _rows(want)
+
+
+def test_streaming_load_equals_batch_load(spark, sf0001):
+    import os
+
+    from tidemark.plans import warehouse as WH
+    from tidemark.sources.tables import SCHEMAS, table_path
+
+    t = Tables(spark, sf0001)
+
+    def warehouse():
+        wh = tempfile.mkdtemp(prefix="warehouse-")
+        for name in ("property_records", "listing_updates", "geocodes"):
+            spark.read.schema(SCHEMAS[name]).parquet(table_path(sf0001, name)).write.parquet(table_path(wh, name))
+        return wh
+
+    batch, _ = WH.ingest_lines(spark, warehouse(), t.scrape_lines, t.postal_codes, t.gazetteer)
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    files: dict = {}
+    for r in t.scrape_lines.orderBy("source_file", "line_no").collect():
+        files.setdefault(r.source_file, []).append(r.value)
+    for name, values in files.items():
+        path = os.path.join(inbox, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(values) + "\n")
+    # An empty batch file is consumed without rows.
+    open(os.path.join(inbox, "listings_2020010101.csv"), "w").close()
+    # All files in one micro-batch: the same rows as the one-shot load, ids included.
+    wh = warehouse()
+    SJ.ingest_stream(spark, inbox, wh, tempfile.mkdtemp(prefix="ckpt-"), t.postal_codes, t.gazetteer, files_per_batch=10000)
+    assert _rows(SJ.streamed_updates(spark, wh)) == _rows(batch)
+    # Files spread over micro-batches: new listings are numbered in arrival order, everything
+    # else is the same.
+    wh = warehouse()
+    SJ.ingest_stream(spark, inbox, wh, tempfile.mkdtemp(prefix="ckpt-"), t.postal_codes, t.gazetteer, files_per_batch=7)
+    cols = ["update_id", "datetime", "status", "price", "days_on_market", "source_file"]
+    assert _rows(SJ.streamed_updates(spark, wh).select(*cols)) == _rows(batch.select(*cols))
