@@ -36,20 +36,14 @@ def spelled(data: bytes) -> str:
 
 
 def pieces(text: str) -> list[str]:
-    """The text in pieces that a byte-level BPE tokenizer encodes independently of each other."""
-    if _IRREGULAR.search(text):
-        return _BOUNDARY.split(text)
-    first, *rest = text.split(" ")
-    return ([first] if first else []) + [" " + x for x in rest]
-
+    """The text in pieces that a byte-level BPE tokenizer encodes independently of each other.
 
-def pretokens(piece: str) -> list[str]:
-    """The pre-tokens of a piece; a word with at most one mark after it needs no pattern."""
-    if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
-        return [piece]
-    if piece[-1] in ".," and piece[1:-1].isalpha() and (piece[0] == " " or piece[0].isalpha()):
-        return [piece[:-1], piece[-1]]
-    return _SPLIT.findall(piece)
+    Each piece but the first begins with a space, which is left out.
+    """
+    if _IRREGULAR.search(text):
+        first, *rest = _BOUNDARY.split(text)
+        return [first, *(x[1:] for x in rest)]
+    return text.split(" ")
 
 
 class PieceEncoder:
@@ -63,19 +57,38 @@ class PieceEncoder:
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 700_000):
         self._encode_many, self._limit, self._cache = encode_many, limit, {}
 
+    def _piece(self, piece: str) -> bytes:
+        words = [spelled(x.encode()) for x in _SPLIT.findall(piece)]
+        return b"".join(self._encode_many(words)) if words else b""
+
     def _learn(self, missing: list[str]) -> None:
-        split = [pretokens(x) for x in missing]
-        unique = list({x for parts in split for x in parts})
-        ids = dict(zip(unique, self._encode_many([spelled(x.encode()) for x in unique])))
-        self._cache.update((x, b"".join(map(ids.__getitem__, parts))) for x, parts in zip(missing, split))
+        """Encode pieces as they stand after a space; most are a word, or a word and a mark after it."""
+        cache, words, marked = self._cache, [], []
+        for x in missing:
+            if x.isalpha():
+                words.append(x)
+            elif x[-1:] in (",", ".") and x[:-1].isalpha():
+                marked.append(x)
+                if x[:-1] not in cache:
+                    words.append(x[:-1])
+            else:
+                cache[x] = self._piece(" " + x)
+        cache.update(zip(words, self._encode_many(["\u0120" + (x if x.isascii() else spelled(x.encode())) for x in words])))
+        if marked:
+            marks = dict(zip(",.", self._encode_many([",", "."])))
+            cache.update((x, cache[x[:-1]] + marks[x[-1]]) for x in marked)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [pieces(x) for x in texts]
-        wanted = set().union(*split)
-        missing = wanted.difference(self._cache)
-        if missing and len(self._cache) > self._limit:
-            self._cache.clear()
-            missing = wanted
-        self._learn(list(missing))
-        return [b"".join(map(self._cache.__getitem__, parts)) for parts in split]
+        out: list[bytes] = []
+        for text in texts:
+            first, *rest = pieces(text)
+            try:
+                ids = b"".join(map(self._cache.__getitem__, rest))
+            except KeyError:
+                if len(self._cache) > self._limit:
+                    self._cache.clear()
+                self._learn([x for x in set(rest) if x not in self._cache])
+                ids = b"".join(map(self._cache.__getitem__, rest))
+            out.append(self._piece(first) + ids)
+        return out

@@ -117,7 +117,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         if pending:
             yield close()
 
-    ordered = docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
