@@ -96,10 +96,14 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def digests(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Length and digests of the ids of every text and of what they decode to."""
+def digests(docs: DataFrame, ranks_file: str, with_ids: bool = False) -> DataFrame:
+    """Length and digests of the ids of every text and of what they decode to; with the ids too if asked."""
     return decode(encode(docs, ranks_file), ranks_file).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        *["ids"] * with_ids,
     )
 
 

@@ -13,10 +13,12 @@ tokens keep a pair at the threshold together in one node at least with a probabi
 Comparing the classes of a node is exhaustive where it can matter, which is between classes not
 yet known to be connected:
 
-1. Each class is compared with the node's smallest; the most similar of these over all nodes is
+1. Each class is compared with one hub of each of its nodes, and the most similar hub is
    confirmed. That connects large groups of near copies with one link per class.
 2. In nodes that still hold several components, every class outside the node's largest
-   component is compared with every class of another component.
+   component is compared with every class of another component. Members are packed in blocks
+   of about ``BLOCK``, pairs of blocks are compared as matrices in separate tasks, and only
+   links come out: one for each class and component it reaches.
 
 Pairs are compared by their minwise tokens first, with four standard deviations to spare, and
 every link is then confirmed on the full sets.
@@ -38,6 +40,7 @@ THRESHOLD = 0.75
 TREES, DEPTH = 16, 4
 TOKENS = TREES * DEPTH
 SMALL_NODE = 16
+BLOCK = 256
 
 _RANDOM = np.random.default_rng(20)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS + 1, np.uint64) | np.uint64(1)
@@ -133,16 +136,21 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     return staged(nodes, "nodes")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Those of the pairs (a, b) of document ids whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, shingles): the whole shingle sets of the documents with these ids."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
 
     def make(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(utf8(batch.column("text")))
         return {"id": batch.column("id"), "shingles": [s.tobytes() for s in sets]}
 
-    sets = staged(map_batches(texts.join(wanted, "id", "left_semi"), make, "id long, shingles binary"), "sets")
+    wanted = texts.join(ids.distinct(), "id", "left_semi")
+    largest = F.max_by("shingles", F.struct(F.length("shingles"), "shingles")).alias("shingles")
+    return staged(map_batches(wanted, make, "id long, shingles binary").groupBy("id").agg(largest), "sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
 
     def compare(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"a": [], "b": []}
@@ -154,11 +162,84 @@ def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float = THRESHOLD) -
                 out["b"].append(b)
         return out
 
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
     return staged(map_batches(pairs.join(left, "a").join(right, "b"), compare, "a long, b long"), "links")
 
 
+def _still_mixed(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, id, component, main) of the nodes that hold several components; main is the largest."""
+    placed = nodes.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+    counts = placed.groupBy("node", "component").count()
+    order = F.struct("count", -F.col("component"))
+    largest = counts.groupBy("node").agg(F.max_by("component", order).alias("main"), F.count("*").alias("n"))
+    return staged(placed.join(largest.filter("n > 1").drop("n"), "node"), "mixed")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Rows of two packed blocks of a node's members (id, component, main, data).
+
+    The first block holds members outside the node's largest component, the second any members.
+    """
+    sizes = members.groupBy("node").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(sizes, "node").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        member = F.struct("id", "component", "data")
+        return rows.groupBy("node", "block").agg(F.collect_list(member).alias(name)).drop("block")
+
+    return packed(dealt.filter("component != main"), "u").join(packed(dealt, "v"), "node")
+
+
+def _columns(members: list[dict]) -> tuple[np.ndarray, np.ndarray, list]:
+    return (
+        np.array([m["id"] for m in members]),
+        np.array([m["component"] for m in members]),
+        [m["data"] for m in members],
+    )
+
+
+def _with_close_members(members: DataFrame, least_similar: float) -> DataFrame:
+    """(node, id) of the members whose tokens are close to those of another component; data holds the low bits."""
+
+    def run(batch: pa.RecordBatch) -> dict:
+        out: dict[str, list] = {"node": [], "id": []}
+        for row in batch.to_pylist():
+            (u, cu, x), (v, cv, y) = _columns(row["u"]), _columns(row["v"])
+            x, y = (np.array(z, np.int64).view(np.uint8) for z in (x, y))
+            low = sum((x[:, None, k] & 15 == y[None, :, k] & 15).astype(np.int16) for k in range(x.shape[1]))
+            high = sum((x[:, None, k] >> 4 == y[None, :, k] >> 4).astype(np.int16) for k in range(x.shape[1]))
+            near = ((low + high) * 16 / 15 / TOKENS - 1 / 15 >= least_similar) & (cu[:, None] != cv)
+            ids = {*u[near.any(axis=1)].tolist(), *v[near.any(axis=0)].tolist()}
+            out["node"].extend([row["node"]] * len(ids))
+            out["id"].extend(ids)
+        return out
+
+    return map_batches(_block_pairs(members), run, "node long, id long").distinct()
+
+
+def _links_across(members: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between components, confirmed on the members' full sets in ``data``."""
+
+    def run(batch: pa.RecordBatch) -> dict:
+        links = set()
+        for row in batch.to_pylist():
+            (u, cu, x), (v, cv, y) = _columns(row["u"]), _columns(row["v"])
+            x, y = ([np.frombuffer(s, np.uint64) for s in z] for z in (x, y))
+            shared = np.intersect1d(np.concatenate(x), np.concatenate(y))
+            both = np.zeros((len(u), len(v)), np.float32)
+            for lo in range(0, len(shared), 4096):
+                part = shared[lo : lo + 4096]
+                has = [np.array([np.isin(part, s, assume_unique=True) for s in z], np.float32) for z in (x, y)]
+                both += has[0] @ has[1].T
+            union = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - both
+            for i, j in zip(*np.nonzero((both >= threshold * union) & (cu[:, None] != cv))):
+                links.add((int(u[i]), int(cv[j]), int(v[j])))
+        one = {(a, component): b for a, component, b in sorted(links)}
+        return {"a": [a for a, _ in one], "b": list(one.values())}
+
+    return staged(map_batches(_block_pairs(members), run, "a long, b long"), "links")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id of the group) and kept (whether that is the document).
 
@@ -185,21 +266,30 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
             F.col("near") >= least_similar
         )
 
-    hubs = nodes.groupBy("node").agg(F.min("id").alias("a"))
-    stars = nodes.join(hubs, "node").select("a", F.col("id").alias("b")).filter("a < b").distinct()
-    best = close(stars).groupBy("b").agg(F.max_by("a", F.struct("near", -F.col("a"))).alias("a")).select("a", "b")
-    links = confirmed(best, docs, threshold)
-
-    groups = staged(connected_components(links), "groups")
-    placed = nodes.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
-    counts = staged(placed.groupBy("node", "component").count(), "counts")
-    largest = counts.groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    mixed = staged(placed.join(largest.filter("n > 1"), "node"), "mixed")
-    others = mixed.filter("component != main").select("node", F.col("id").alias("u"), F.col("component").alias("c"))
-    across = others.join(mixed.select("node", "id", "component"), "node").filter("c != component")
-    pairs = across.select(F.least("u", "id").alias("a"), F.greatest("u", "id").alias("b")).distinct()
-    links = links.unionByName(confirmed(staged(close(pairs).select("a", "b"), "pairs"), docs, threshold))
+    def still_mixed(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
+        """(node, id, component, main) of the nodes that hold several components; main is the largest."""
+        if groups is None:
+            placed = nodes.select("node", "id", F.col("id").alias("component"))
+        else:
+            placed = nodes.select("node", "id").join(groups, "id", "left")
+            placed = placed.select("node", "id", F.coalesce("component", "id").alias("component"))
+        counts = placed.groupBy("node", "component").count()
+        order = F.struct("count", -F.col("component"))
+        largest = counts.groupBy("node").agg(F.max_by("component", order).alias("main"), F.count("*").alias("n"))
+        return staged(placed.join(largest.filter("n > 1").drop("n"), "node"), "mixed")
 
+    hubs = nodes.groupBy("node").agg(F.min("id").alias("a"))
+    stars = staged(close(nodes.join(hubs, "node").select("a", F.col("id").alias("b")).filter("a < b").distinct()), "stars")
+    sets = full_sets(stars.select(F.explode(F.array("a", "b")).alias("id")), docs)
+    best = stars.groupBy("b").agg(F.max_by("a", F.struct("near", -F.col("a"))).alias("a")).select("a", "b")
+    links = confirmed(best, sets, threshold)
+
+    nodes = _still_mixed(nodes, staged(connected_components(links), "groups"))
+    sketched = nodes.join(bits.withColumnRenamed("bits", "data"), "id")
+    near = staged(nodes.join(_with_close_members(sketched, least_similar), ["node", "id"]), "near")
+    missing = staged(near.select("id").distinct().join(sets, "id", "left_anti"), "missing")
+    sets = sets.unionByName(full_sets(missing, docs))
+    links = links.unionByName(_links_across(near.join(sets.withColumnRenamed("shingles", "data"), "id"), threshold))
     groups = connected_components(links)
     labels = classes.select("set_hash", "id").join(groups, "id", "left").select(
         "set_hash", F.coalesce("component", "id").alias("component")
