@@ -36,7 +36,7 @@ class Rule:
 BASE_RULES = (Rule("n_words", least=50), Rule("repeat_ratio", most=0.5))
 RULES = (
     Rule("mean_word_chars", least=2, most=15),
-    Rule("symbol_ratio", most=0.3),
+    Rule("symbol_ratio", most=0.1),
     Rule("stop_ratio", least=0.02),
     Rule("dup_line_ratio", most=0.5),
 )
