@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import ensure_checkpoint_dir
 
 _STATE: dict = {}
+BATCH_ROWS = 1000
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,12 +34,21 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def per_worker(key: object, make: Callable[[], object]) -> object:
     """Build an object once per Python worker; only the last few are kept."""
     if key not in _STATE:
-        while len(_STATE) >= 4:
+        while len(_STATE) >= 2:
             _STATE.pop(next(iter(_STATE)))
         _STATE[key] = make()
     return _STATE[key]
 
 
+def short_batches(df: DataFrame) -> DataFrame:
+    """The table itself, after limiting the session's Arrow batches to ``BATCH_ROWS`` rows: texts can be long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(df.sparkSession.conf.get(key))
+    if not 0 < now <= BATCH_ROWS:
+        df.sparkSession.conf.set(key, str(BATCH_ROWS))
+    return df
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch; it returns the output columns by name."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,7 +62,7 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None], sche
             if columns is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in out], schema=out)
 
-    return df.mapInArrow(run, schema)
+    return short_batches(df).mapInArrow(run, schema)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -77,7 +87,7 @@ def with_batch_column(df: DataFrame, name: str, fn: Callable[[pa.RecordBatch], l
                 fields = [*batch.schema, pa.field(name, kind)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(fn(batch), kind)], schema=pa.schema(fields))
 
-    return df.mapInArrow(run, out)
+    return short_batches(df).mapInArrow(run, out)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import free_name, map_batches, staged, utf8, with_batch_column
+from tidemark.llm.common import free_name, map_batches, short_batches, staged, utf8, with_batch_column
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -134,7 +134,7 @@ def shingle_counts(docs: DataFrame, windows: Windows) -> dict[int, int]:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(wanted[seen]), pa.array(counts[seen])], ["key", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    rows = short_batches(docs.select("text")).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return {r.key: r.n for r in rows.collect()}
 
 

@@ -46,49 +46,48 @@ def pieces(text: str) -> list[str]:
     return text.split(" ")
 
 
+# ASCII marks that make one pre-token after a word. The apostrophe isn't one, as it may begin a contraction.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _spelled_words(piece: str) -> list[str]:
+    """The pre-tokens of a piece in the byte alphabet; a word with marks after it needs no pattern."""
+    word = piece[1:].rstrip(_MARKS)
+    if piece[:1] == " " and word.isalpha():
+        marks = piece[len(word) + 1 :]
+        first = "\u0120" + (word if word.isascii() else spelled(word.encode()))
+        return [first, marks] if marks else [first]
+    return [spelled(x.encode()) for x in _SPLIT.findall(piece)]
+
+
 class PieceEncoder:
-    """Encodes texts through a bounded cache of pieces.
+    """Encodes texts through a cache of pieces.
 
     ``encode_many`` maps pre-tokens, spelled in the byte alphabet, to their ids as little-endian
-    unsigned 32-bit integers. The cache is emptied when it holds more than ``limit`` pieces;
-    that changes the time taken, never the result.
+    unsigned 32-bit integers. The first ``limit`` pieces stay in the cache, the frequent ones among
+    them; later ones are encoded again for each group of texts.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 700_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self._encode_many, self._limit, self._cache = encode_many, limit, {}
 
-    def _piece(self, piece: str) -> bytes:
-        words = [spelled(x.encode()) for x in _SPLIT.findall(piece)]
-        return b"".join(self._encode_many(words)) if words else b""
-
-    def _learn(self, missing: list[str]) -> None:
-        """Encode pieces as they stand after a space; most are a word, or a word and a mark after it."""
-        cache, words, marked = self._cache, [], []
-        for x in missing:
-            if x.isalpha():
-                words.append(x)
-            elif x[-1:] in (",", ".") and x[:-1].isalpha():
-                marked.append(x)
-                if x[:-1] not in cache:
-                    words.append(x[:-1])
-            else:
-                cache[x] = self._piece(" " + x)
-        cache.update(zip(words, self._encode_many(["\u0120" + (x if x.isascii() else spelled(x.encode())) for x in words])))
-        if marked:
-            marks = dict(zip(",.", self._encode_many([",", "."])))
-            cache.update((x, cache[x[:-1]] + marks[x[-1]]) for x in marked)
+    def _encode_pieces(self, whole: list[str]) -> list[bytes]:
+        split = [_spelled_words(x) for x in whole]
+        unique = list({w for words in split for w in words})
+        ids = dict(zip(unique, self._encode_many(unique)))
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        out: list[bytes] = []
-        for text in texts:
-            first, *rest = pieces(text)
-            try:
-                ids = b"".join(map(self._cache.__getitem__, rest))
-            except KeyError:
-                if len(self._cache) > self._limit:
-                    self._cache.clear()
-                self._learn([x for x in set(rest) if x not in self._cache])
-                ids = b"".join(map(self._cache.__getitem__, rest))
-            out.append(self._piece(first) + ids)
+        cache, out = self._cache, []
+        for at in range(0, len(texts), 64):
+            split = [pieces(x) for x in texts[at : at + 64]]
+            firsts = [parts.pop(0) for parts in split]
+            missing = [x for x in set().union(*split) if x not in cache]
+            ids = self._encode_pieces([*firsts, *(" " + x for x in missing)])
+            cache.update(zip(missing, ids[len(firsts) :]))
+            out.extend(first + b"".join(map(cache.__getitem__, parts)) for first, parts in zip(ids, split))
+            if len(cache) > self._limit:
+                for x in missing:
+                    del cache[x]
         return out

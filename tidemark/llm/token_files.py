@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import map_batches, per_worker, shared_folder
+from tidemark.llm.common import map_batches, per_worker, shared_folder, short_batches
 from tidemark.llm.pretokens import PieceEncoder
 
 BLOCK_SCHEMA = (
@@ -118,7 +118,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             yield close()
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    short_batches(ordered).mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:

@@ -93,9 +93,9 @@ class Model:
 
 
 class Scorer:
-    """Scores texts; the lengths of windows seen before come from a bounded cache."""
+    """Scores texts; the first ``limit`` windows are measured once."""
 
-    def __init__(self, model: Model, limit: int = 500_000):
+    def __init__(self, model: Model, limit: int = 200_000):
         self._model, self._limit, self._cache = model, limit, {}
         self._packers = model.packers()
 
@@ -104,12 +104,14 @@ class Scorer:
         return (len(window), *(len(p.compress(text)) for p in self._packers))
 
     def score(self, text: bytes) -> float:
-        if len(self._cache) > self._limit:
-            self._cache.clear()
         found, cache = windows(text), self._cache
-        for w in found.difference(cache):
-            cache[w] = self._model.shares.get(self.cell(w), 0.0)
-        return max(map(cache.__getitem__, found), default=0.0)
+        missing = [w for w in found if w not in cache]
+        cache.update((w, self._model.shares.get(self.cell(w), 0.0)) for w in missing)
+        score = max(map(cache.__getitem__, found), default=0.0)
+        if len(cache) > self._limit:
+            for w in missing:
+                del cache[w]
+        return score
 
 
 def fit(rows: list[tuple[str, int]], toxic_share: float = 0.1) -> Model:
