@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import ensure_checkpoint_dir
 
 _STATE: dict = {}
-BATCH_ROWS = 1000
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 16_000_000,
+}
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,11 +44,12 @@ def per_worker(key: object, make: Callable[[], object]) -> object:
 
 
 def short_batches(df: DataFrame) -> DataFrame:
-    """The table itself, after limiting the session's Arrow batches to ``BATCH_ROWS`` rows: texts can be long."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    now = int(df.sparkSession.conf.get(key))
-    if not 0 < now <= BATCH_ROWS:
-        df.sparkSession.conf.set(key, str(BATCH_ROWS))
+    """The table itself, after limiting the session's Arrow batches in rows and bytes: texts can be long."""
+    conf = df.sparkSession.conf
+    for key, most in BATCH_LIMITS.items():
+        value = conf.get(key).rstrip("b")
+        if not (value.isdigit() and 0 < int(value) <= most):
+            conf.set(key, str(most))
     return df
 
 
@@ -90,6 +94,12 @@ def with_batch_column(df: DataFrame, name: str, fn: Callable[[pa.RecordBatch], l
     return short_batches(df).mapInArrow(run, out)
 
 
+def rows_one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch as dictionaries, of which only one exists at a time."""
+    for k in range(batch.num_rows):
+        yield batch.slice(k, 1).to_pylist()[0]
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes; a null text is empty."""
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import map_batches, staged, utf8
+from tidemark.llm.common import map_batches, rows_one_by_one, staged, utf8
 from tidemark.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -40,7 +40,7 @@ THRESHOLD = 0.75
 TREES, DEPTH = 16, 4
 TOKENS = TREES * DEPTH
 SMALL_NODE = 16
-BLOCK = 256
+BLOCK = 128
 
 _RANDOM = np.random.default_rng(20)
 _PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS + 1, np.uint64) | np.uint64(1)
@@ -203,7 +203,7 @@ def _with_close_members(members: DataFrame, least_similar: float) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"node": [], "id": []}
-        for row in batch.to_pylist():
+        for row in rows_one_by_one(batch):
             (u, cu, x), (v, cv, y) = _columns(row["u"]), _columns(row["v"])
             x, y = (np.array(z, np.int64).view(np.uint8) for z in (x, y))
             low = sum((x[:, None, k] & 15 == y[None, :, k] & 15).astype(np.int16) for k in range(x.shape[1]))
@@ -222,7 +222,7 @@ def _links_across(members: DataFrame, threshold: float) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         links = set()
-        for row in batch.to_pylist():
+        for row in rows_one_by_one(batch):
             (u, cu, x), (v, cv, y) = _columns(row["u"]), _columns(row["v"])
             x, y = ([np.frombuffer(s, np.uint64) for s in z] for z in (x, y))
             shared = np.intersect1d(np.concatenate(x), np.concatenate(y))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import map_batches, per_worker, shared_folder, short_batches
+from tidemark.llm.common import map_batches, per_worker, rows_one_by_one, shared_folder, short_batches
 from tidemark.llm.pretokens import PieceEncoder
 
 BLOCK_SCHEMA = (
@@ -136,7 +136,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     def documents(batch: pa.RecordBatch) -> dict:
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         out: dict[str, list] = {"shard": [], "doc_id": [], "in_shard": [], "n_tokens": [], "ids": []}
-        for row in batch.to_pylist():
+        for row in rows_one_by_one(batch):
             if row["dictionary_hash"] != digest:
                 raise ValueError("the block was written with another dictionary")
             at = row["first_token"]
