@@ -55,24 +55,29 @@ def _encoder(ranks: bytes) -> PieceEncoder:
         merged = dict(zip(rest, processor.encode(rest, num_threads=1)))
         return [whole.get(w) or array.array("I", merged[w]).tobytes() for w in words]
 
-    return PieceEncoder(encode_many)
+    return PieceEncoder(encode_many, limit=200_000)
 
 
-def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
+def _decoded(ids: bytes | None, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, array.array("I", ids or b"")))
+
+
+def encode(docs: DataFrame, ranks_file: str, check: bool = False) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian unsigned 32-bit integers) of every whole text.
 
-    A null or empty text has no ids. Repeated rows and rows without a doc_id give a row each.
+    With ``check`` the ids are decoded again in the same task, into column ``decoded``. A null or empty text has no ids. Repeated rows and rows without a doc_id give a row each.
     """
     with open(ranks_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batch: pa.RecordBatch) -> dict:
-        encoder = per_worker(("bpe", hash(ranks.value)), lambda: _encoder(ranks.value))
+        encoder, tokens = per_worker(("bpe", hash(ranks.value)), lambda: (_encoder(ranks.value), read_ranks(ranks.value)))
         ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
-        return {"doc_id": batch.column("doc_id"), "n_tokens": [len(x) // 4 for x in ids], "ids": ids}
+        columns = {"doc_id": batch.column("doc_id"), "n_tokens": [len(x) // 4 for x in ids], "ids": ids}
+        return columns | ({"decoded": [_decoded(x, tokens) for x in ids]} if check else {})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(rows, run, "doc_id long, n_tokens long, ids binary")
+    return map_batches(rows, run, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * check)
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -81,10 +86,10 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
         ranks = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batch: pa.RecordBatch) -> dict:
-        token = per_worker(("bpe tokens", hash(ranks.value)), lambda: read_ranks(ranks.value)).__getitem__
+        tokens = per_worker(("bpe tokens", hash(ranks.value)), lambda: read_ranks(ranks.value))
         ids = batch.column("ids").to_pylist()
         columns = {name: batch.column(name) for name in ("doc_id", "n_tokens", "ids")}
-        return columns | {"decoded": [b"".join(map(token, array.array("I", x or b""))) for x in ids]}
+        return columns | {"decoded": [_decoded(x, tokens) for x in ids]}
 
     return map_batches(
         encoded.select("doc_id", "n_tokens", "ids"), run, "doc_id long, n_tokens long, ids binary, decoded binary"
@@ -98,7 +103,7 @@ def ranks_path() -> str:
 
 def digests(docs: DataFrame, ranks_file: str, with_ids: bool = False) -> DataFrame:
     """Length and digests of the ids of every text and of what they decode to; with the ids too if asked."""
-    return decode(encode(docs, ranks_file), ranks_file).select(
+    return encode(docs, ranks_file, check=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -35,10 +35,9 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def per_worker(key: object, make: Callable[[], object]) -> object:
-    """Build an object once per Python worker; only the last few are kept."""
+    """Build an object once per Python worker. Only the last is kept, as workers outlive a stage."""
     if key not in _STATE:
-        while len(_STATE) >= 2:
-            _STATE.pop(next(iter(_STATE)))
+        _STATE.clear()
         _STATE[key] = make()
     return _STATE[key]
 
