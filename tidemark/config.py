@@ -12,18 +12,10 @@ import datetime as _dt
 DEFAULT_AS_OF = _dt.datetime(2020, 9, 7, 12, 0, 0)
 DEFAULT_DAY = _dt.date(2020, 9, 7)
 
-# Listing statuses, in the order the report lists them.
-STATUSES = ["For Sale", "Pending", "Sold", "Cancelled", "Withdrawn", "Defunct", "Expired"]
-
 # Inventory flow of a status: a new listing enters the market, these five leave it.
 ENTRY_STATUSES = ["For Sale"]
 EXIT_STATUSES = ["Sold", "Defunct", "Withdrawn", "Cancelled", "Expired"]
 
-# Property types.
-TYPES = [
-    "Single Family", "Condominium", "Mobile", "Land", "Multiplex",
-    "Cottage", "Commercial", "Industrial", "Other",
-]
 # The "homes" the price analyses look at.
 HOME_TYPES = ["Single Family", "Condominium"]
 

@@ -6,7 +6,6 @@ inside whole-stage code generation over whole tables instead of row by row in Py
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,13 +47,6 @@ def as_timestamp(c: Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), (c).try_cast("timestamp"))
 
 
-def drop_label(field: Column, label: str) -> Column:
-    """The field with its first occurrence of ``label`` removed, trimmed; missing values are NULL."""
-    removed = F.regexp_replace(field, "(?s)^(.*?)" + re.escape(label), "$1")
-    value = strip_ws(removed)
-    return F.when(~value.isin(config.MISSING_VALUES), value)
-
-
 def yes_no(value: Column) -> Column:
     """'Yes' and 'No' as booleans; anything else is NULL."""
     return F.when(value == "Yes", True).when(value == "No", False)

@@ -66,6 +66,14 @@ def _solve(gram: np.ndarray, xty: np.ndarray, names: list[str]) -> tuple[dict[st
     return coef, dropped
 
 
+def complete_rows(df: DataFrame, y: Column, design: dict[str, Column]) -> DataFrame:
+    """The rows that enter a fit: response and predictors known. List category levels from these only."""
+    known = y.isNotNull()
+    for predictor in design.values():
+        known = known & predictor.isNotNull()
+    return df.filter(known)
+
+
 def fit_ols(df: DataFrame, y: Column, design: dict[str, Column]) -> LinearFit:
     """Least squares of ``y`` on an intercept and the ``design`` columns.
 

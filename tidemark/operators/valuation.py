@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark import config
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import add_model_loc, in_region
-from tidemark.operators.linear import LinearFit, fit_ols, indicator_design, known_level
+from tidemark.operators.linear import LinearFit, complete_rows, fit_ols, indicator_design, known_level
 from tidemark.operators.market import _rate, blended_sqft
 from tidemark.operators.neighbours import neighbour_candidates
 from tidemark.operators.quantiles import exact_median
@@ -152,11 +152,11 @@ def fit_sale_price(rated: DataFrame) -> tuple[LinearFit, dict, list]:
     sold = rated.filter(F.col("status") == "Sold")
     age_mean = sold.agg(F.avg("building_age")).first()[0]
     age_mean = float(age_mean) if age_mean is not None else 0.0
-    train = sold.filter(F.col("style").isNotNull())
+    guard = F.col("style").isNotNull() & F.col("local_rate").isNotNull() & F.col("sqft").isNotNull()
+    train = complete_rows(sold.filter(guard), F.col("price"), _price_design([], age_mean))
     _, styles = indicator_design(train, "style", "")
     design = _price_design(styles, age_mean)
-    guard = F.col("local_rate").isNotNull() & F.col("sqft").isNotNull()
-    fit = fit_ols(train.filter(guard), F.col("price"), design)
+    fit = fit_ols(train, F.col("price"), design)
     return fit, design, styles
 
 

@@ -121,8 +121,11 @@ def consolidate_properties(legacy: DataFrame) -> DataFrame:
     )
 
 
-def check_stored_tables(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
-    """NULL keys, repeated keys, row count and missing required columns of each table."""
+def check_stored_tables(tables: dict[str, DataFrame], keys: dict[str, str], stored: dict[str, list[str]]) -> DataFrame:
+    """NULL keys, repeated keys, row count and missing required columns of each table.
+
+    ``stored`` lists the columns in each table's files, which a scan with a declared schema hides.
+    """
     parts = []
     for name, df in tables.items():
         key = keys[name]
@@ -131,7 +134,7 @@ def check_stored_tables(tables: dict[str, DataFrame], keys: dict[str, str]) -> D
             F.count_if(F.col(key).isNull()).alias("null_keys"),
             F.count_distinct(key).alias("_distinct"),
         )
-        missing = len([c for c in REQUIRED_COLUMNS[name] if c not in df.columns])
+        missing = len([c for c in REQUIRED_COLUMNS[name] if c not in stored[name]])
         checks = stats.select(
             F.explode(F.array(
                 F.struct(F.lit("null_keys").alias("check_name"), F.col("null_keys").alias("value")),

@@ -19,7 +19,7 @@ from tidemark.operators import warehouse as W
 from tidemark.session import prepare
 from tidemark.sources import pages as PG
 from tidemark.sources.batches import write_raw_batch
-from tidemark.sources.tables import TABLE_KEYS, Tables
+from tidemark.sources.tables import TABLE_KEYS, Tables, stored_columns
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -56,7 +56,8 @@ def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report: NULL keys, repeated keys, row counts and missing required columns."""
     t = _t(spark, data_dir)
     tables = {n: getattr(t, n) for n in ("property_records", "listing_updates", "geocodes")}
-    return W.check_stored_tables(tables, TABLE_KEYS)
+    stored = {n: stored_columns(spark, data_dir, n) for n in tables}
+    return W.check_stored_tables(tables, TABLE_KEYS, stored)
 
 
 def build_postal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

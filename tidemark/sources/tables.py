@@ -83,6 +83,11 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that a table's files really hold; ``scan_table`` fills absent ones with NULL."""
+    return spark.read.parquet(table_path(data_dir, name)).columns
+
+
 class Tables:
     """Lazy handles on the tables of one data folder, read on first use."""
 
