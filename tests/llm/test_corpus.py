@@ -114,6 +114,12 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len({g for _, g in brute_groups(texts)})
 
 
+def test_one_of_several_nodes_with_equal_members_is_compared(spark):
+    rows = [(5, 1), (5, 2), (3, 2), (3, 1), (7, 1), (7, 2), (7, 3), (9, 4), (9, 5)]
+    left = near_duplicates.without_equal_nodes(spark.createDataFrame(rows, "node long, id long"))
+    assert sorted(map(tuple, left.collect())) == [(3, 1), (3, 2), (7, 1), (7, 2), (7, 3), (9, 4), (9, 5)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(edges).collect()}

@@ -111,8 +111,24 @@ def _similarity(a: Column, b: Column) -> Column:
     return 1 - differ / (TOKENS * 15 / 16)
 
 
+def without_equal_nodes(nodes: DataFrame) -> DataFrame:
+    """The rows (node, id) of one node for each set of members.
+
+    Similar classes meet in most trees, often with nobody else there, and need comparing once.
+    """
+    marks = nodes.groupBy("node").agg(
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("x"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
+    )
+    return nodes.join(marks.groupBy("n", "x", "y").agg(F.min("node").alias("node")).select("node"), "node", "left_semi")
+
+
 def tree_nodes(classes: DataFrame) -> DataFrame:
-    """(node, id): the nodes with two classes or more at which the paths of all trees end."""
+    """(node, id): the nodes with two classes or more at which the paths of all trees end.
+
+    Of nodes with the same classes, one is returned.
+    """
     tail = [F.array(*[F.col("tokens")[t * DEPTH + k] for k in range(DEPTH)]) for t in range(TREES)]
     trees = F.posexplode(F.array(*tail)).alias("tree", "path")
     level = classes.select("id", trees).select(
@@ -120,7 +136,7 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     )
     found = []
     for depth in range(1, DEPTH + 1):
-        level = staged(level, "level")
+        level = staged(level, "level") if depth > 1 else level
         sizes = level.groupBy("node").count()
         sized = level.join(sizes.filter("count > 1"), "node")
         if depth == DEPTH:
@@ -133,7 +149,7 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     nodes = found[0]
     for more in found[1:]:
         nodes = nodes.unionByName(more)
-    return staged(nodes, "nodes")
+    return staged(without_equal_nodes(staged(nodes, "all-nodes")), "nodes")
 
 
 def full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
@@ -266,18 +282,6 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
             F.col("near") >= least_similar
         )
 
-    def still_mixed(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
-        """(node, id, component, main) of the nodes that hold several components; main is the largest."""
-        if groups is None:
-            placed = nodes.select("node", "id", F.col("id").alias("component"))
-        else:
-            placed = nodes.select("node", "id").join(groups, "id", "left")
-            placed = placed.select("node", "id", F.coalesce("component", "id").alias("component"))
-        counts = placed.groupBy("node", "component").count()
-        order = F.struct("count", -F.col("component"))
-        largest = counts.groupBy("node").agg(F.max_by("component", order).alias("main"), F.count("*").alias("n"))
-        return staged(placed.join(largest.filter("n > 1").drop("n"), "node"), "mixed")
-
     hubs = nodes.groupBy("node").agg(F.min("id").alias("a"))
     stars = staged(close(nodes.join(hubs, "node").select("a", F.col("id").alias("b")).filter("a < b").distinct()), "stars")
     sets = full_sets(stars.select(F.explode(F.array("a", "b")).alias("id")), docs)
@@ -286,7 +290,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 
     nodes = _still_mixed(nodes, staged(connected_components(links), "groups"))
     sketched = nodes.join(bits.withColumnRenamed("bits", "data"), "id")
-    near = staged(nodes.join(_with_close_members(sketched, least_similar), ["node", "id"]), "near")
+    close_members = staged(_with_close_members(sketched, least_similar), "close-members")
+    near = staged(nodes.join(without_equal_nodes(close_members), ["node", "id"]), "near")
     missing = staged(near.select("id").distinct().join(sets, "id", "left_anti"), "missing")
     sets = sets.unionByName(full_sets(missing, docs))
     links = links.unionByName(_links_across(near.join(sets.withColumnRenamed("shingles", "data"), "id"), threshold))
