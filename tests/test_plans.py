@@ -46,3 +46,10 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = plan_of(report.weekly_net_inventory(spark, sf0001))
     scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "property_records" in ln]
     assert scans and all("description" not in ln for ln in scans)
+
+
+def test_update_log_is_reduced_before_it_is_shuffled_or_joined(spark, sf0001):
+    lines = plan_of(report.listing_events(spark, sf0001)).splitlines()
+    scan = next(i for i, ln in enumerate(lines) if "FileScan parquet" in ln and "listing_updates" in ln)
+    above = [ln for ln in reversed(lines[:scan]) if any(x in ln for x in ("Aggregate", "Exchange", "Join"))]
+    assert "Aggregate" in above[0]

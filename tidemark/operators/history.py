@@ -1,10 +1,9 @@
 """The event-property-geocode join every analysis starts from, and the report's event relation.
 
 ``history`` is the update log left-joined to one row per property and one row per
-geocoded address. Both dimensions are first reduced by an aggregation keyed on the join
-key, so the join reuses that partitioning: only the event side is shuffled, and AQE
-turns the join into a broadcast when a dimension turns out small at run time and splits
-the partition of a hot listing when it is skewed.
+geocoded address. AQE turns a join into a broadcast when a dimension turns out small at
+run time and splits the partition of a hot listing when it is skewed. Report events need no
+such join of the whole log: they are reduced to first appearances first.
 """
 
 from __future__ import annotations
@@ -28,6 +27,9 @@ HISTORY_PROPERTY_COLUMNS = [
 PROPERTY_TIE_COLUMNS = ["address", "mls_no", "pid", "loc_bin", "type", "postal", "list_date"]
 HISTORY_GEOCODE_COLUMNS = ["lat", "lon", "osm_id"]
 
+# Columns of the update log that an event can carry beside its key.
+UPDATE_EVENT_COLUMNS = ["datetime", "update_id", "days_on_market", "source_file"]
+
 LISTING_HISTORY_COLUMNS = [
     "update_id", "prop_id", "datetime", "status", "price", "days_on_market", "mls_no", "pid",
     "address", "unit", "loc_bin", "type", "list_date", "sqft_mla", "sqft_tla", "lat", "lon",
@@ -86,18 +88,23 @@ def report_cohort(hist: DataFrame) -> DataFrame:
     return in_region(hist).filter(F.col("type").isNotNull() & F.col("status").isNotNull())
 
 
-def listing_events(hist: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def listing_events(updates: DataFrame, properties: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """First appearance of each (prop_id, status, price) in the report cohort.
 
     A return to an earlier price is therefore not a new event. ``columns`` chooses the
     carried columns (default: the published set).
+
+    Whether a row is in the cohort depends on its listing and status alone, so the update log
+    is reduced to first appearances before the join: a listing seen at every scrape reaches
+    the shuffle as a few rows per task.
     """
-    cols = columns or LISTING_EVENT_COLUMNS
-    for k in ("prop_id", "status", "price", "datetime", "update_id"):
-        if k not in cols:
-            cols = [*cols, k]
-    cohort = report_cohort(hist).select(*cols)
-    return keep_first(cohort, ["prop_id", "status", "price"], ["datetime", "update_id"])
+    cols = list(dict.fromkeys([*(columns or LISTING_EVENT_COLUMNS), "prop_id", "status", "price", "datetime", "update_id"]))
+    seen = updates.filter(F.col("prop_id").isNotNull() & F.col("status").isNotNull())
+    seen = seen.select("prop_id", "status", "price", *[c for c in UPDATE_EVENT_COLUMNS if c in cols])
+    first = keep_first(seen, ["prop_id", "status", "price"], ["datetime", "update_id"])
+    carried = [c for c in cols if c not in first.columns]
+    props = latest_properties(properties, list(dict.fromkeys([*carried, "loc_bin", "type"])))
+    return report_cohort(first.join(props.drop("last_update"), "prop_id")).select(*cols)
 
 
 def add_model_loc(df: DataFrame) -> DataFrame:

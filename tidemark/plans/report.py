@@ -28,7 +28,8 @@ def load_history(spark: SparkSession, data_dir: str, with_description: bool = Fa
 
 def load_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The report's listing events of a warehouse folder."""
-    return H.listing_events(load_history(spark, data_dir), columns or REPORT_EVENT_COLUMNS)
+    t = Tables(prepare(spark), data_dir)
+    return H.listing_events(t.listing_updates, t.property_records, columns or REPORT_EVENT_COLUMNS)
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:

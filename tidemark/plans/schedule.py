@@ -59,7 +59,7 @@ def publish_market_report(
     prepare(spark)
     t = Tables(spark, data_dir)
     hist = H.history(t.listing_updates, t.property_records, t.geocodes).checkpoint()
-    events = H.listing_events(hist, REPORT_EVENT_COLUMNS).checkpoint()
+    events = H.listing_events(t.listing_updates, t.property_records, REPORT_EVENT_COLUMNS).checkpoint()
     changes = M.price_changes(events)
     cohort = V.valuation_cohort(hist).checkpoint()
     scored = V.value_scores(V.predict_sale_price(cohort)).checkpoint()
