@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,9 +48,22 @@ def test_latest_status_survives_a_restart(spark, sf0001):
     assert _rows(got) == _rows(want)
 
 
-def test_streaming_load_equals_batch_load(spark, sf0001):
-    import os
+def test_a_state_stays_readable_when_its_replacement_stops_half_way(spark):
+    folder, schema = tempfile.mkdtemp(prefix="state-"), "id long"
+    for batch in range(5):
+        earlier = SJ.read_current_state(spark, folder, schema, before=batch)
+        SJ._replace_table(spark, earlier.unionByName(spark.range(batch, batch + 1)), folder, batch)
+    # The last micro-batch again, from the state before it.
+    earlier = SJ.read_current_state(spark, folder, schema, before=4)
+    SJ._replace_table(spark, earlier.unionByName(spark.range(4, 5)), folder, 4)
+    assert _rows(SJ.read_current_state(spark, folder, schema)) == [(n,) for n in range(5)]
+    # A pointer whose writing stopped has no success marker and doesn't count.
+    os.makedirs(f"{folder}/_current/v={5:012d}")
+    assert _rows(SJ.read_current_state(spark, folder, schema)) == [(n,) for n in range(5)]
+    assert len([x for x in os.listdir(folder) if x.startswith("slot=")]) == 3
+
 
+def test_streaming_load_equals_batch_load(spark, sf0001):
     from tidemark.plans import warehouse as WH
     from tidemark.sources.tables import SCHEMAS, table_path
 

@@ -28,28 +28,60 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the completely written versions of a table, in ascending order."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_table_version(
+    spark: SparkSession, folder: str, schema: T.StructType | str, before: int | None = None
+) -> DataFrame:
+    """The newest complete version of a table written by these jobs (empty when there is none).
+
+    ``before`` leaves out the versions from that number on: a replayed micro-batch starts from
+    what the one before it left.
+    """
+    versions = [v for v in _versions(spark, folder) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/v={versions[-1]:012d}")
+
+
+def _slot(spark: SparkSession, folder: str, version: int) -> str:
+    return spark.read.schema("slot string").json(f"{folder}/_current/v={version:012d}").first()["slot"]
+
+
 def _replace_table(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write the next state of a table into the slot not in use, then point ``_current`` at it.
+    """Write the next state of a table into a free slot, then add a numbered pointer to it.
 
-    Two slots alternate, so storage stays at two copies and readers never see a half-written
-    state; the slot being written held the state from two batches back. ``df`` must not read
-    from ``folder`` (checkpoint it first).
+    Storage stays at three copies. The slots of the two newest pointers are never written, so a
+    stop at any moment, also while a micro-batch is replayed, leaves a whole state to read.
     """
-    current = None
-    if _fs_exists(spark, f"{folder}/_current"):
-        current = spark.read.json(f"{folder}/_current").first()["path"]
-    slot = f"{folder}/slot=b" if current == f"{folder}/slot=a" else f"{folder}/slot=a"
-    df.write.mode("overwrite").parquet(slot)
-    pointer = spark.createDataFrame([(slot, batch_id)], "path string, batch long")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{folder}/_current")
-
-
-def read_table_version(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """The current state of a table written by these jobs (empty before the first batch)."""
-    if not _fs_exists(spark, f"{folder}/_current"):
+    used = [_slot(spark, folder, v) for v in _versions(spark, f"{folder}/_current")[-2:]]
+    slot = next(s for s in ("slot=a", "slot=b", "slot=c") if s not in used)
+    df.write.mode("overwrite").parquet(f"{folder}/{slot}")
+    pointer = spark.createDataFrame([(slot,)], "slot string").coalesce(1)
+    pointer.write.mode("overwrite").json(f"{folder}/_current/v={batch_id:012d}")
+
+
+def read_current_state(
+    spark: SparkSession, folder: str, schema: T.StructType | str, before: int | None = None
+) -> DataFrame:
+    """The state the newest pointer names, of those ``before`` a micro-batch if given (empty without one)."""
+    versions = [v for v in _versions(spark, f"{folder}/_current") if before is None or v < before]
+    if not versions:
         return spark.createDataFrame([], schema)
-    path = spark.read.json(f"{folder}/_current").first()["path"]
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(f"{folder}/{_slot(spark, folder, versions[-1])}")
 
 
 def _batch_lines(files: DataFrame) -> DataFrame:
@@ -156,10 +188,10 @@ def stream_latest_status(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        current = read_table_version(s, state_table, schema)
+        current = read_current_state(s, state_table, schema, before=batch_id)
         changed = batch.select("prop_id", "update_id", "datetime", "status", "price", "n_rows")
         merged = current.join(changed.select("prop_id"), "prop_id", "left_anti").unionByName(changed)
-        _replace_table(s, merged.checkpoint(), state_table, batch_id)
+        _replace_table(s, merged, state_table, batch_id)
 
     q = (
         latest.writeStream.outputMode("update").foreachBatch(upsert)
@@ -168,7 +200,7 @@ def stream_latest_status(
         .start()
     )
     q.awaitTermination()
-    return read_table_version(spark, state_table, schema)
+    return read_current_state(spark, state_table, schema)
 
 
 MOVE_SCHEMA = "status string, old_day date, new_day date"
@@ -207,20 +239,6 @@ def _first_event_moves(key, batches, state):
     })
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def stream_daily_flow(
     spark: SparkSession,
     updates_inbox: str,
@@ -258,11 +276,7 @@ def stream_daily_flow(
 
     def apply_moves(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        earlier = [v for v in _versions(s, daily_dir) if v < batch_id]
-        base = (
-            s.read.schema(DAILY_SCHEMA).parquet(f"{daily_dir}/v={earlier[-1]:012d}")
-            if earlier else s.createDataFrame([], DAILY_SCHEMA)
-        )
+        base = read_table_version(s, daily_dir, DAILY_SCHEMA, before=batch_id)
         adjust = batch.select(
             "status",
             F.explode(F.array(
@@ -289,11 +303,6 @@ def stream_daily_flow(
 
 def read_daily_flow(spark: SparkSession, result_table: str) -> DataFrame:
     """The latest version of a daily-flow table, with exits signed negative."""
-    daily_dir = f"{result_table}/daily"
-    versions = _versions(spark, daily_dir)
-    if not versions:
-        daily = spark.createDataFrame([], DAILY_SCHEMA)
-    else:
-        daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{daily_dir}/v={versions[-1]:012d}")
+    daily = read_table_version(spark, f"{result_table}/daily", DAILY_SCHEMA)
     signed = F.when(F.col("status").isin(*config.ENTRY_STATUSES), F.col("n")).otherwise(-F.col("n"))
     return daily.select("day", "status", "n", signed.alias("signed_n"))
