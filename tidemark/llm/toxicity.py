@@ -4,15 +4,20 @@ Two zstandard dictionaries are trained on labelled texts, one on toxic and one o
 windows. A window is a word (a longer one in parts), written several times over: a dictionary that
 knows the word then covers it with a single match, and the length shrinks by the word's own
 length. Windows are compressed with both dictionaries, and the pair of lengths, for a window of
-that size, is looked up in a table calibrated on the labelled texts: the share of texts with such a
-window that are toxic. A text scores as its most toxic window, so one insult in a long text counts.
+that size, is looked up in a table calibrated on the labelled texts. It says two things: the share
+of texts with such a window that are toxic, and whether such windows lean toxic, as they make up
+far more of toxic texts than of others. A text scores as its most toxic window, so one insult in a
+long text counts, or by how many of its windows lean toxic, whichever is more: some insults are
+forms of a stem that ordinary texts hold now and then, and only their number tells.
 """
 
 from __future__ import annotations
 
 import random
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from math import exp, log
 
 import pyarrow as pa
 import zstandard
@@ -31,17 +36,24 @@ DICTIONARY_BYTES = 8192
 SEGMENT_BYTES = 128
 REPEATS = 4
 WINDOW_BYTES = 24
-GRAM = 5
+#: Lengths of the word beginnings that can tell toxic words.
+STEM_BYTES = range(4, 13)
+#: A stem leans toxic if its part of toxic texts is so many times that of others; a kind of window, if
+#: it is half as many times, as each holds only some of a stem's forms.
+LEANING = 20
+#: Windows added to a text's own when parts are taken, so that a few words don't weigh like a page.
+SPARE_WINDOWS = 50
 
 _WORDS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 
-def windows(text: bytes) -> set[bytes]:
-    """The distinct windows of a text: its words in lower case, in parts of 24 bytes."""
-    out = set(text.lower().translate(_WORDS).split())
+def windows(text: bytes) -> Counter[bytes]:
+    """The windows of a text and how often each occurs: its words in lower case, in parts of 24 bytes."""
+    out = Counter(text.lower().translate(_WORDS).split())
     for word in [w for w in out if len(w) > WINDOW_BYTES]:
-        out.remove(word)
-        out.update(word[i : i + WINDOW_BYTES] for i in range(0, len(word), WINDOW_BYTES))
+        n = out.pop(word)
+        for i in range(0, len(word), WINDOW_BYTES):
+            out[word[i : i + WINDOW_BYTES]] += n
     return out
 
 
@@ -59,27 +71,63 @@ def _dictionary(found: Counter[bytes]) -> bytes:
         return b"".join(dict.fromkeys(samples))[-DICTIONARY_BYTES:].rjust(8)
 
 
-def _grams(window: bytes) -> set[bytes]:
-    padded = b" " + window
-    return {padded[i : i + GRAM] for i in range(len(padded) - GRAM + 1)}
+def _stems(window: bytes) -> set[bytes]:
+    return {window[:n] for n in STEM_BYTES if n <= len(window)} or {window}
 
 
-def _telling(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> Counter[bytes]:
-    """The windows of toxic texts with a run of letters that is frequent in them and rare elsewhere."""
-    counts = [Counter(g for text in texts for g in set().union(*map(_grams, text))) for texts in (toxic, ordinary)]
-    share = len(toxic) / max(1, len(ordinary))
-    least = max(4, 0.03 * len(toxic))
-    telling = {g for g, n in counts[0].items() if n >= least and n > 20 * share * (counts[1][g] + 0.5)}
-    return Counter(w for text in toxic for w in text if not telling.isdisjoint(_grams(w)))
+def _parts(texts: list[Counter], kinds: Callable[[bytes], Iterable]) -> Counter:
+    """Of each kind of window, its mean part of a text's windows."""
+    single: Counter = Counter()
+    for text in texts:
+        whole = (text.total() + SPARE_WINDOWS) * len(texts)
+        for w, n in text.items():
+            single[w] += n / whole
+    parts: Counter = Counter()
+    for w, part in single.items():
+        for kind in kinds(w):
+            parts[kind] += part
+    return parts
+
+
+def _leaning(toxic: Counter, ordinary: Counter, n_ordinary: int, least: float) -> set:
+    """The kinds whose part of toxic texts is far above that of ordinary ones, had those held a little more."""
+    return {k for k, part in toxic.items() if part > least * (ordinary[k] + 0.01 / n_ordinary)}
+
+
+def _samples(toxic: list[Counter], ordinary: list[Counter]) -> tuple[Counter[bytes], Counter[bytes]]:
+    """The windows for either dictionary, parted by stems that several toxic texts hold and that lean toxic.
+
+    What counts is a stem's part of the words, so that one is found in whichever language it occurs.
+    """
+    leaning = _leaning(_parts(toxic, _stems), _parts(ordinary, _stems), len(ordinary), LEANING)
+    found = {w: _stems(w) & leaning for w in set().union(*toxic)}
+    held = Counter(s for text in toxic for s in set().union(*(found[w] for w in text)))
+    stems = {s for s, n in held.items() if n >= max(4, 0.02 * len(toxic))}
+    telling = {w for w in set().union(*toxic, *ordinary) if not stems.isdisjoint(_stems(w))}
+    return Counter(w for t in toxic for w in t if w in telling), Counter(w for t in ordinary for w in t if w not in telling)
 
 
 @dataclass
 class Model:
-    """The two dictionaries, and the toxic share for (window size, length by either dictionary)."""
+    """The two dictionaries, and what they tell of (window size, length by either dictionary).
+
+    ``shares`` holds the toxic share, ``leaning`` the cells that lean toxic. Where there are any, they
+    make up the part ``rates[0]`` of ordinary texts and ``rates[1]`` of toxic ones; ``odds`` are those of any text.
+    """
 
     toxic: bytes
     ordinary: bytes
-    shares: dict[tuple[int, int, int], float]
+    shares: dict[tuple[int, int, int], float] = field(default_factory=dict)
+    leaning: set[tuple[int, int, int]] = field(default_factory=set)
+    rates: tuple[float, float] = (0.0, 0.0)
+    odds: float = 0.0
+
+    def by_number(self, leaning: int, n: int) -> float:
+        """How likely a text is toxic if so many of its n windows lean toxic."""
+        if not leaning or not self.odds:
+            return 0.0
+        low, high = self.rates
+        return 1 / (1 + exp(min(700.0, n * (high - low) - leaning * log(high / low) - log(self.odds))))
 
     def packers(self) -> list[zstandard.ZstdCompressor]:
         options = zstandard.ZstdCompressionParameters.from_level(
@@ -104,10 +152,14 @@ class Scorer:
         return (len(window), *(len(p.compress(text)) for p in self._packers))
 
     def score(self, text: bytes) -> float:
-        found, cache = windows(text), self._cache
+        found, cache, model = windows(text), self._cache, self._model
         missing = [w for w in found if w not in cache]
-        cache.update((w, self._model.shares.get(self.cell(w), 0.0)) for w in missing)
-        score = max(map(cache.__getitem__, found), default=0.0)
+        for w in missing:
+            cell = self.cell(w)
+            cache[w] = (model.shares.get(cell, 0.0), cell in model.leaning)
+        known = [(*cache[w], n) for w, n in found.items()]
+        score = max((share for share, _, _ in known), default=0.0)
+        score = max(score, model.by_number(sum(n for _, leans, n in known if leans), found.total()))
         if len(cache) > self._limit:
             for w in missing:
                 del cache[w]
@@ -122,22 +174,27 @@ def fit(rows: list[tuple[str, int]], toxic_share: float = 0.1) -> Model:
     texts = {t.encode()[:TRAINING_BYTES]: y for t, y in sorted(rows)}
     toxic, ordinary = ([windows(t) for t, y in texts.items() if y == k] for k in (1, 0))
     if not toxic or not ordinary:
-        return Model(b" " * 8, b" " * 8, {})
-    model = Model(_dictionary(_telling(toxic, ordinary)), _dictionary(Counter(w for t in ordinary for w in t)), {})
+        return Model(b" " * 8, b" " * 8)
+    model = Model(*map(_dictionary, _samples(toxic, ordinary)))
     scorer = Scorer(model)
-    cells: dict[bytes, tuple[int, int, int]] = {}
-    counts = []
-    for group in (toxic, ordinary):
-        seen: Counter = Counter()
-        for text in group:
-            for w in text.difference(cells):
-                cells[w] = scorer.cell(w)
-            seen.update({cells[w] for w in text})
-        counts.append(seen)
-    for cell, n in counts[0].items():
-        # One more ordinary text than was seen, so that a window size met a few times proves nothing.
-        odds = toxic_share * n / len(toxic) / ((1 - toxic_share) * (counts[1][cell] + 1) / len(ordinary))
+    cells = {w: scorer.cell(w) for w in set().union(*toxic, *ordinary)}
+    parts, others = (_parts(group, lambda w: (cells[w],)) for group in (toxic, ordinary))
+    held, held_by_others = (Counter(c for t in group for c in {cells[w] for w in t}) for group in (toxic, ordinary))
+    for cell, n in held.items():
+        # One more ordinary text than was seen, so that a window size met a few times proves nothing. Those
+        # seen weigh tenfold: a window that ordinary texts hold now and then tells by its number only.
+        odds = toxic_share * n / len(toxic) / ((1 - toxic_share) * (10 * held_by_others[cell] + 1) / len(ordinary))
         model.shares[cell] = odds / (1 + odds)
+    model.leaning = _leaning(parts, others, len(ordinary), LEANING / 2)
+    if model.leaning and toxic_share < 1:
+        # Only texts with such windows are asked: those in other languages never hold them.
+        rates = []
+        for group in (ordinary, toxic):
+            number = [(sum(n for w, n in t.items() if cells[w] in model.leaning), t.total()) for t in group]
+            rates.append(sum(k for k, _ in number) / max(1, sum(n for k, n in number if k)))
+        low, high = rates
+        if high > low:
+            model.rates, model.odds = (max(low, high / 1000), high), toxic_share / (1 - toxic_share)
     return model
 
 
