@@ -216,6 +216,23 @@ def test_main_text_of_pages(spark):
     assert [r[name].text for r in marked.collect()] == ["", "", ""]
 
 
+def lines_of(name, n):
+    return [f"Line {k} of the {name} is a plain sentence with a good many words in it." for k in range(n)]
+
+
+def paragraphs(lines):
+    return "".join(f"<p>{x}</p>" for x in lines)
+
+
+def test_article_elements_do_not_replace_the_densest_text():
+    body, more = lines_of("body", 5), lines_of("second part", 3)
+    teasers = "<article><h3><a href=x>Another story</a></h3><p>In short.</p></article>" * 3
+    for page in (f"<div>{paragraphs(body)}</div><div>{teasers}</div>", f"<main><div>{paragraphs(body)}</div>{teasers}</main>"):
+        assert html_text.main_text(f"<body>{page}</body>").splitlines() == body
+    split = f"<body><article>{paragraphs(body)}</article><div>Buy now</div><article>{paragraphs(more)}</article>{teasers}</body>"
+    assert html_text.main_text(split).splitlines() == body + more
+
+
 def test_quality_measures_equal_plain_counts(spark):
     texts = [*ODD, "a b c a b c d a b", "x\n\nx\n x\ny #|", sentence(8, 70)]
     marked, name = quality.with_measures(frame(spark, texts), "quality")

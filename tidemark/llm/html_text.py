@@ -3,8 +3,9 @@
 For every node of the page's tree, the density is its characters per tag, lowered by the share of
 them that are link text. The node with the largest sum of its children's densities holds the
 article. On the way from there to the body the lowest density is the threshold: other blocks along
-that way which reach it belong to the article too, unless the article has an element of its own.
-Elements that never hold an article's text are left out before anything is measured.
+that way which reach it belong to the article too. The page's own article and main elements only
+adjust the borders of that choice. Elements that never hold an article's text are left out before
+anything is measured.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ BOILERPLATE = re.compile(
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
-@dataclass
+@dataclass(eq=False)
 class Node:
     """An element: its children and texts in page order, and what its whole subtree holds."""
 
@@ -51,6 +52,7 @@ class Node:
     tags: int = 1
     link_chars: int = 0
     link_tags: int = 0
+    article_chars: int = 0
     density: float = 0.0
 
     def children(self) -> list[Node]:
@@ -121,12 +123,15 @@ def _measure(nodes: list[Node]) -> None:
         node.chars += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags
+        if node.tag == "article":
+            node.article_chars = node.chars
         if node.parent is not None:
             up = node.parent
             up.chars += node.chars
             up.tags += node.tags
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+            up.article_chars += node.article_chars
     whole = nodes[0]
     for n in nodes:
         if n.chars:
@@ -136,29 +141,41 @@ def _measure(nodes: list[Node]) -> None:
             n.density = n.chars / n.tags * log(mixed) / max(1.0, log(max(base, e)))
 
 
-def _content(nodes: list[Node]) -> list[Node]:
-    """The subtrees that hold the article, in page order."""
-    articles = [n for n in nodes if n.tag in ARTICLE and n.chars]
-    if articles:
-        best = max(articles, key=lambda n: sum(c.density for c in n.children()) + n.density)
-        inner = [n for n in articles if n.parent is not None and n is not best and _under(n, best)]
-        return [max(inner, key=lambda n: n.chars)] if best.tag == "main" and len(inner) == 1 else [best]
-    best = max(nodes, key=lambda n: sum(c.density for c in n.children() if not c.skipped))
-    way = [best]
+def _density_sum(node: Node) -> float:
+    return sum(c.density for c in node.children() if not c.skipped)
+
+
+def _way_up(node: Node) -> list[Node]:
+    """The node and those above it, as far as the body."""
+    way = [node]
     while way[-1].parent is not None and way[-1].tag != "body":
         way.append(way[-1].parent)
-    threshold = min(n.density for n in way)
-    chosen = {id(best)}
-    for node in way[1:]:
-        beside = (c for c in node.children() if c not in way and not c.skipped)
-        chosen.update(id(c) for c in beside if c.density >= threshold and c.link_chars * 2 < c.chars)
-    return [n for n in nodes if id(n) in chosen]
+    return way
 
 
-def _under(node: Node, above: Node) -> bool:
-    while node is not None and node is not above:
-        node = node.parent
-    return node is not None
+def _content(nodes: list[Node]) -> list[Node]:
+    """The subtrees that hold the article, in page order."""
+    best = max(nodes, key=_density_sum)
+    around = [n for n in _way_up(best) if n.tag == "article"]
+    if not around and best.article_chars * 2 > best.chars:
+        # The choice holds article elements and what lies between them: begin with the densest.
+        inner = [n for n in nodes if n.tag == "article" and n.chars and best in _way_up(n)]
+        around = [max(inner, key=lambda n: _density_sum(n) + n.density)]
+    start = around[-1] if around else best
+    way = _way_up(start)
+    threshold = min(n.density for n in way)
+    main = next((k for k, n in enumerate(way) if n.tag == "main"), 0)
+    chosen = {id(start)}
+    for k, node in enumerate(way[1:], 1):
+        for c in node.children():
+            # Beside an article element only others continue it; beside other text they are items of their own.
+            if c in way or c.skipped or c.link_chars * 2 >= c.chars or bool(around) != (c.article_chars * 2 > c.chars):
+                continue
+            # The density of a short part is lower for its length alone, so articles may also reach half the text per tag.
+            like_start = around and 2 * (c.chars - c.link_chars) * start.tags >= (start.chars - start.link_chars) * c.tags
+            if c.density >= threshold or like_start or k <= main and not around:
+                chosen.add(id(c))
+    return [n for n in nodes if id(n) in chosen]
 
 
 def _blocks(root: Node) -> list[str]:
