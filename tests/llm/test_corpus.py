@@ -233,6 +233,18 @@ def test_article_elements_do_not_replace_the_densest_text():
     assert html_text.main_text(split).splitlines() == body + more
 
 
+def test_wrappers_named_like_boilerplate_keep_their_article():
+    text = lines_of("body", 4)
+    body = paragraphs(text)
+    for page in (
+        f"<div class='content has-sidebar'><article>{body}</article><div class=sidebar>Latest news</div></div>",
+        f"<div class='post no-comments'>{body}</div><div class=comments><p>Nice one!</p></div>",
+        f"<form id=page><div>{body}</div><input></form><form>Your address <input></form>",
+    ):
+        assert html_text.main_text(f"<body>{page}</body>").splitlines() == text
+    assert html_text.main_text("<body><div class=ad>Buy now, only this week</div><article><p>Short.</article></body>") == "Short."
+
+
 def test_quality_measures_equal_plain_counts(spark):
     texts = [*ODD, "a b c a b c d a b", "x\n\nx\n x\ny #|", sentence(8, 70)]
     marked, name = quality.with_measures(frame(spark, texts), "quality")

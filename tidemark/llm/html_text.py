@@ -5,7 +5,8 @@ them that are link text. The node with the largest sum of its children's densiti
 article. On the way from there to the body the lowest density is the threshold: other blocks along
 that way which reach it belong to the article too. The page's own article and main elements only
 adjust the borders of that choice. Elements that never hold an article's text are left out before
-anything is measured.
+anything is measured; forms and elements named like boilerplate only if they hold little of the
+page's text, as wrappers of whole articles have such names too.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from tidemark.llm.common import free_name, with_batch_column
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea svg iframe object dialog".split()
+    "head script style noscript template nav footer aside button select textarea svg iframe object dialog".split()
 )
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr br img".split()
 )
 ARTICLE = ("article", "main")
+#: A form or an element named like boilerplate is left out if it holds less than this part of the page's text without links.
+SMALL_PART = 0.3
 #: Words of class, id and role that mark menus, notices, adverts, forms and comments.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|modal|nav\w*|newsletter|"
@@ -47,6 +50,7 @@ class Node:
     tag: str
     parent: Node | None = None
     skipped: bool = False
+    doubtful: bool = False
     parts: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 1
@@ -83,8 +87,8 @@ class Tree(HTMLParser):
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         page_header = tag == "header" and not self._inside(ARTICLE)
         named = tag not in ("html", "body", *ARTICLE) and BOILERPLATE.search(marks)
-        skipped = self.here.skipped or tag in SKIPPED or hidden or page_header or bool(named)
-        node = Node(tag, self.here, skipped)
+        skipped = self.here.skipped or tag in SKIPPED or hidden or page_header
+        node = Node(tag, self.here, skipped, tag == "form" or bool(named))
         self.here.parts.append(node)
         if tag not in VOID:
             self.here = node
@@ -117,6 +121,26 @@ def _ordered(root: Node) -> list[Node]:
     return out
 
 
+def _skip_small(root: Node) -> None:
+    """Skip the doubtful elements that hold only a small part of the page's text without links.
+
+    A single line of text beside an article element is skipped too: an advert can outweigh a short article.
+    """
+    nodes = _ordered(root)
+    plain = dict.fromkeys(map(id, nodes), 0)
+    for node in reversed(nodes):
+        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+        plain[id(node)] = 0 if node.tag == "a" else plain[id(node)] + own
+        if node.parent is not None:
+            plain[id(node.parent)] += plain[id(node)]
+    articles = [n for n in nodes if n.tag in ARTICLE and plain[id(n)]]
+    for node in nodes:
+        if node.doubtful:
+            small = plain[id(node)] <= SMALL_PART * plain[id(root)]
+            line = all(c.tag in INLINE and c.tag != "br" for c in node.children())
+            node.skipped = small or line and any(a not in _way_up(node) for a in articles)
+
+
 def _measure(nodes: list[Node]) -> None:
     """Set the densities, from the leaves up."""
     for node in reversed(nodes):
@@ -212,6 +236,7 @@ def main_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
+    _skip_small(tree.root)
     nodes = _ordered(tree.root)
     _measure(nodes)
     if not nodes[0].chars:
