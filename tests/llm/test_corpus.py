@@ -138,6 +138,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[4:] == texts[4:]
 
 
+def test_cards_of_single_digits_and_order_of_spans(spark):
+    # Made-up numbers with valid check digits, one at the beginning of a made-up address.
+    texts = ["pay 4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1 now", "4111111111111111@b.org"]
+    found, name = pii.with_spans(frame(spark, texts))
+    spans = [[(s.kind, s.start, s.end) for s in r[name]] for r in found.orderBy("doc_id").collect()]
+    assert spans == [[("card", 4, 35)], [("email", 0, 22), ("card", 0, 16)]]
+    assert [r.text for r in pii.without_personal_data(frame(spark, texts)).orderBy("doc_id").collect()] == ["pay [CARD] now", "[EMAIL]"]
+
+
 def test_shards_are_even_and_rebalancing_moves_few_slots(spark):
     sizes = {s: 100 + s % 7 for s in range(800)}
     four = sharding.rebalanced({}, sizes, 4)

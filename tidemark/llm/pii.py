@@ -21,7 +21,7 @@ class Kind:
     """One kind of personal data.
 
     A match counts if its score reaches ``least``: ``score``, and 0.3 more with a context word in
-    the ``CONTEXT`` characters before it. ``needs`` is a character without which no text matches.
+    the ``CONTEXT`` characters before it. ``needs`` is a character without which no text matches, or empty.
     """
 
     name: str
@@ -50,7 +50,7 @@ KINDS = (
 )
 BASE = ("email", "ip", "card", "phone")
 CONTEXT = 40
-SPAN = "array<struct<start:int,end:int,rank:int,kind:string,score:double>>"
+SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
 def luhn(digits: Column) -> Column:
@@ -103,8 +103,8 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         score = F.lit(kind.score) + F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
         span = F.struct(
             begin.alias("start"),
-            (begin + F.length(match)).alias("end"),
             F.lit(rank).alias("rank"),
+            (begin + F.length(match)).alias("end"),
             F.lit(kind.name).alias("kind"),
             F.least(score, F.lit(1.0)).alias("score"),
         )
@@ -117,8 +117,7 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
 
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("part"), matches.alias("match"))
     found = F.aggregate(pairs, start, step, lambda acc: acc["found"])
-    possible = text.contains(kind.needs) if kind.needs else text.rlike("[0-9]{2}")
-    return F.when(possible & text.rlike(kind.pattern), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.contains(kind.needs) & text.rlike(kind.pattern), found).otherwise(F.array().cast(SPAN))
 
 
 def with_spans(docs: DataFrame, name: str = "pii") -> tuple[DataFrame, str]:
