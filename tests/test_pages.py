@@ -57,6 +57,23 @@ def test_pages_round_trip_through_a_batch_file(spark, sf0001):
     assert norm(parsed) == norm(want)
 
 
+def test_each_task_writes_its_own_batch_file(spark):
+    # Made-up records.
+    rows = [("2020-09-07 06:05:00", f"{i} Elm Street", f"http://x/{i}", "Sunny", ["Status: For Sale"]) for i in range(30)]
+    records = spark.createDataFrame(rows, "datetime string, title string, url string, description string, fields array<string>")
+    records = records.withColumn("datetime", F.to_timestamp("datetime"))
+    # Without merging of small partitions, a few rows are dealt like a large run.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    folder = tempfile.mkdtemp(prefix="batches-")
+    try:
+        names = [path.rsplit("/", 1)[-1] for path in write_raw_batch(records, folder, "2020090701")]
+    finally:
+        spark.conf.unset(merging)
+    assert names[:2] == ["listings_2020090701.csv", "listings_202009070100001.csv"]
+    assert scan_batches(spark, folder).count() == 30
+
+
 def test_csv_exports_are_read_with_declared_types(spark):
     from tidemark.sources.tables import scan_csv
 

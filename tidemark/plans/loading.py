@@ -120,7 +120,7 @@ def extract_listing_pages(
 ) -> DataFrame:
     """Raw records of the accepted stored pages.
 
-    With ``batch_dir`` they are written there as the raw batch file of ``run``; with
+    With ``batch_dir`` they are written there as the raw batch files of ``run``; with
     ``failure_log`` the rejected pages' URLs are appended to the failure log.
     """
     sheets = PG.parsed_sheets(_t(spark, data_dir).listing_pages)

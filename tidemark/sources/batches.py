@@ -50,11 +50,13 @@ def record_lines(records: DataFrame) -> DataFrame:
     return records.select(F.concat(F.array_join(parts, "\t"), F.lit("\t")).alias("value"))
 
 
-def write_raw_batch(records: DataFrame, folder: str, run: str) -> str:
-    """Write the records as one raw batch file ``folder/listings_<run>.csv`` and return its path.
+def write_raw_batch(records: DataFrame, folder: str, run: str) -> list[str]:
+    """Write the records as the raw batch files of one scraper run and return their paths.
 
-    A batch file holds one scraper run, so it is written by one task into a staging
-    folder made for this call, then moved into place; the staging folder is removed.
+    The lines are dealt by size, so a small run gives one file and a large one as many as it needs.
+    Each task writes its own file into a staging folder made for this call; then they are moved
+    into place, the first as ``folder/listings_<run>.csv``, the others with a number of five digits
+    after the run, and the staging folder is removed.
     ``run`` is the run's digits (date and run number, e.g. '2020090701').
     """
     if not run.isdigit():
@@ -63,13 +65,18 @@ def write_raw_batch(records: DataFrame, folder: str, run: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging = f"{folder.rstrip('/')}/_staging-{run}-{uuid.uuid4().hex[:8]}"
-    record_lines(records).coalesce(1).write.mode("error").text(staging)
+    record_lines(records).hint("rebalance").write.mode("error").text(staging)
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     fs = staging_path.getFileSystem(conf)
     parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/listings_{run}.csv")
-    if fs.exists(target):
-        raise FileExistsError(str(target))
-    fs.rename(parts[0], target)
+    parts.sort(key=lambda part: part.getName())
+    names = [f"listings_{run}{k:05d}.csv" if k else f"listings_{run}.csv" for k in range(len(parts))]
+    targets = [jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}") for name in names]
+    for target in targets:
+        if fs.exists(target):
+            raise FileExistsError(str(target))
+    for part, target in zip(parts, targets, strict=True):
+        if not fs.rename(part, target):
+            raise OSError(f"{part} could not be moved to {target}")
     fs.delete(staging_path, True)
-    return str(target)
+    return [str(target) for target in targets]

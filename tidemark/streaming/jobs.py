@@ -105,9 +105,6 @@ def ingest_stream(
 ):
     """Load every new batch file of ``inbox`` once, in arrival order, surviving restarts.
 
-    Each micro-batch plans its delta against the stored tables and keeps it under
-    ``_deltas/batch=<id>``; a replayed batch (after a crash) reuses the kept delta instead of
-    planning again, and the append skips keys already stored, so nothing lands twice.
     Returns the started query (already finished for the default trigger).
     """
     prepare(spark)
@@ -126,6 +123,26 @@ def ingest_stream(
             "value",
         )
     )
+    return ingest_line_stream(spark, _batch_lines(files), warehouse, checkpoint, postal_codes, gazetteer, trigger)
+
+
+def ingest_line_stream(
+    spark: SparkSession,
+    lines: DataFrame,
+    warehouse: str,
+    checkpoint: str,
+    postal_codes: DataFrame,
+    gazetteer: DataFrame,
+    trigger: dict | None = None,
+):
+    """Load a stream of batch lines (source_file, line_no, value), surviving restarts.
+
+    Each micro-batch plans its delta against the stored tables and keeps it under
+    ``_deltas/batch=<id>``; a replayed batch (after a crash) reuses the kept delta instead of
+    planning again, and the append skips keys already stored, so nothing lands twice.
+    Returns the started query (already finished for the default trigger).
+    """
+    prepare(spark)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         kept = f"{warehouse}/_deltas/batch={batch_id:012d}"
@@ -133,7 +150,7 @@ def ingest_stream(
         if _fs_exists(batch.sparkSession, f"{kept}/_complete"):
             delta = {n: batch.sparkSession.read.parquet(f"{kept}/{n}") for n in names}
         else:
-            planned = WH.plan_ingest(batch.sparkSession, warehouse, _batch_lines(batch), postal_codes, gazetteer)
+            planned = WH.plan_ingest(batch.sparkSession, warehouse, batch, postal_codes, gazetteer)
             for n in names:
                 planned[n].write.mode("overwrite").parquet(f"{kept}/{n}")
             batch.sparkSession.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{kept}/_complete")
@@ -141,7 +158,7 @@ def ingest_stream(
         WH.apply_delta(batch.sparkSession, warehouse, delta)
 
     q = (
-        files.writeStream.foreachBatch(load)
+        lines.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
