@@ -79,3 +79,66 @@ def test_backfill_matches_reference_sql(spark, folder):
     t = Tables(spark, root)
     got = WH.backfill_legacy_history(spark, t.legacy_history, tempfile.mkdtemp(prefix="backfill-"), min_rows=1)
     assert_same_rows(got, duck(root).execute(reference_sql("backfill_legacy_history")).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merging_split_listings(spark, folder):
+    from tests.conftest import assert_same_rows, data_root, duck
+    from tidemark.plans.reference_sql import reference_sql
+
+    root = str(data_root() / folder)
+    wh = _warehouse(spark, root)
+    got = WH.merge_split_listings(spark, wh)
+    assert_same_rows(got, duck(root).execute(reference_sql("merge_split_listings")).fetchall())
+    merged = {r.prop_id: r.merged_id for r in got.collect()}
+    assert any(a != b for a, b in merged.items())
+
+    updates, props = WH.read_stored(spark, wh, "listing_updates"), WH.read_stored(spark, wh, "property_records")
+    before = {(r.update_id, merged.get(r.prop_id, r.prop_id), *r[2:]) for r in Tables(spark, root).listing_updates.collect()}
+    after = [tuple(r) for r in updates.collect()]
+    assert len(after) == len(before) and set(after) == before
+    ids = [r.prop_id for r in props.filter("prop_id IS NOT NULL").collect()]
+    assert sorted(ids) == sorted(set(merged.values()))
+
+    again = WH.merge_split_listings(spark, wh).collect()
+    assert all(r.prop_id == r.merged_id and r.group_size == 1 for r in again)
+
+
+def test_long_chains_of_shared_numbers_end_in_one_listing(spark):
+    from tidemark.operators.warehouse import split_listings
+
+    # Listing k has numbers k and k + 1, in an order that hides the smallest id; 1000 more share one number.
+    order = [(k * 37) % 101 for k in range(101)]
+    rows = [(order[k], n) for k in range(101) for n in (k, k + 1)] + [(5000 + k, 9999) for k in range(1000)] + [(7, None), (9000, None), (None, 3)]
+    got = {r.prop_id: (r.merged_id, r.group_size) for r in split_listings(spark.createDataFrame(rows, "prop_id long, mls_no long")).collect()}
+    assert {got[k] for k in range(101)} == {(0, 101)}
+    assert {got[5000 + k] for k in range(1000)} == {(5000, 1000)} and got[9000] == (9000, 1) and len(got) == 1102
+
+
+def test_a_stopped_replacement_changes_nothing(spark, odd):
+    from tidemark.sources.tables import replace_tables, scan_table
+
+    wh = _warehouse(spark, odd)
+    before = scan_table(spark, wh, "geocodes").count()
+    broken = spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), 'x') AS address")
+    with pytest.raises(Exception, match="stopped"):
+        replace_tables(spark, wh, {"listing_updates": scan_table(spark, wh, "listing_updates").limit(1), "geocodes": broken})
+    assert scan_table(spark, wh, "geocodes").count() == before and scan_table(spark, wh, "listing_updates").count() > 1
+    replace_tables(spark, wh, {"geocodes": scan_table(spark, wh, "geocodes").limit(2)})
+    assert scan_table(spark, wh, "geocodes").count() == 2 and scan_table(spark, wh, "listing_updates").count() > 1
+
+
+def test_supply_agrees_with_the_inventory_of_a_month_end(spark, sf0001):
+    import datetime as dt
+
+    from tidemark.plans import report
+
+    supply = report.months_of_supply(spark, sf0001).collect()
+    months = {r.month for r in supply}
+    assert len(months) > 4
+    for month in months:
+        end = dt.datetime.combine((month + dt.timedelta(days=32)).replace(day=1), dt.time()) - dt.timedelta(microseconds=1)
+        want: dict = {}
+        for r in report.active_inventory_by_area(spark, sf0001, end).collect():
+            want[r.loc_bin] = want.get(r.loc_bin, 0) + r.n_active
+        assert {r.loc_bin: r.active for r in supply if r.month == month and r.active} == want

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark import config
 from tidemark.functions.time import flow_of, week_start
 from tidemark.operators.dedup import keep_first
+from tidemark.operators.history import latest_properties
 
 
 def _is_entry(c: Column) -> Column:
@@ -376,6 +377,46 @@ def active_inventory_by_area(hist: DataFrame, as_of: _dt.datetime = config.DEFAU
     return counts.join(medians, on, "left").select("loc_bin", "type", "n_active", "median_price")
 
 
+def months_of_supply(updates: DataFrame, properties: DataFrame) -> DataFrame:
+    """Listings on the market at each month's end against the month's sales, per location bin.
+
+    A listing is on the market while its latest status is For Sale or Pending, and sold in the month
+    of its first Sold row. The log is reduced to each listing's last status of a month; only changes
+    of state are then counted and summed up over the months, so a listing that stays as it is adds
+    no rows to later months.
+    """
+    rows = updates.filter(F.col("prop_id").isNotNull() & F.col("status").isNotNull())
+    month = F.trunc(F.to_date("datetime"), "month")
+    monthly = rows.groupBy("prop_id", month.alias("month")).agg(
+        F.max_by(F.col("status").isin("For Sale", "Pending"), F.struct("datetime", "update_id", "status")).alias("on_market"),
+        F.max(F.col("status") == "Sold").alias("has_sale"),
+    )
+    listing = Window.partitionBy("prop_id").orderBy("month")
+    so_far = listing.rowsBetween(Window.unboundedPreceding, -1)
+    changes = monthly.select(
+        "prop_id", "month",
+        (F.col("on_market").cast("int") - F.coalesce(F.lag("on_market").over(listing).cast("int"), F.lit(0))).alias("change"),
+        (F.col("has_sale") & ~F.coalesce(F.max("has_sale").over(so_far), F.lit(False))).cast("int").alias("sale"),
+    ).filter("change != 0 OR sale != 0")
+    bins = latest_properties(properties, ["loc_bin"]).select("prop_id", "loc_bin")
+    by_bin = changes.join(bins, "prop_id", "left").groupBy("loc_bin", "month").agg(
+        F.sum("change").alias("change"), F.sum("sale").alias("sold")
+    )
+    first, last = rows.agg(F.min(month), F.max(month)).first()
+    if first is None:
+        calendar = by_bin.select("loc_bin", "month")
+    else:
+        months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month")
+        calendar = by_bin.select("loc_bin").distinct().select("loc_bin", months)
+    every = by_bin.unionByName(calendar.select("loc_bin", "month", F.lit(0).alias("change"), F.lit(0).alias("sold")))
+    totals = every.groupBy("loc_bin", "month").agg(F.sum("change").alias("change"), F.sum("sold").alias("sold"))
+    # One row per month and location bin is left, so these running sums are short.
+    active = F.sum("change").over(Window.partitionBy("loc_bin").orderBy("month"))
+    return totals.withColumn("active", active).filter("active > 0 OR sold > 0").select(
+        "month", "loc_bin", "active", "sold", F.try_divide(F.col("active").cast("double"), F.col("sold")).alias("supply")
+    )
+
+
 def relisted_properties(properties: DataFrame) -> DataFrame:
     """Parcels listed under two or more listing numbers, with their date span."""
     rows = properties.filter(F.col("pid").isNotNull() & F.col("mls_no").isNotNull()).select(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.components import linked_groups
 from tidemark.sources.tables import GEOCODE_COLUMNS, UPDATE_COLUMNS
 
 # Columns the property table must have.
@@ -79,6 +80,22 @@ def assign_property_ids(observations: DataFrame, properties: DataFrame) -> DataF
     return old_ids.unionByName(new_ids)
 
 
+def split_listings(properties: DataFrame) -> DataFrame:
+    """Groups of prop_ids that share listing numbers, directly or through others: prop_id, merged_id, group_size.
+
+    ``merged_id`` is the smallest prop_id of the group. A number that very many ids share links
+    each of them to one id only.
+    """
+    stored = properties.filter(F.col("prop_id").isNotNull()).select("prop_id", "mls_no").distinct()
+    hubs = stored.filter(F.col("mls_no").isNotNull()).groupBy("mls_no").agg(F.min("prop_id").alias("b"))
+    groups = linked_groups(stored.join(hubs, "mls_no").select(F.col("prop_id").alias("a"), "b"))
+    merged = stored.select("prop_id").distinct().join(groups, F.col("prop_id") == F.col("id"), "left").select(
+        "prop_id", F.coalesce("group", "prop_id").alias("merged_id")
+    )
+    sizes = merged.groupBy("merged_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return merged.join(sizes, "merged_id").select("prop_id", "merged_id", "group_size")
+
+
 # Largest number of observations of one key consolidated by a single aggregation buffer.
 MAX_KEY_ROWS = 2_000_000
 

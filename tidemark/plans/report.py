@@ -147,6 +147,12 @@ def active_inventory_by_area(spark: SparkSession, data_dir: str, as_of: _dt.date
     return M.active_inventory_by_area(load_history(spark, data_dir), as_of)
 
 
+def months_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on the market at each month's end against the month's sales, per location bin."""
+    t = Tables(prepare(spark), data_dir)
+    return M.months_of_supply(t.listing_updates, t.property_records)
+
+
 def relisted_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parcels listed under two or more listing numbers, with their first and last list dates."""
     t = Tables(prepare(spark), data_dir)

@@ -78,14 +78,63 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+VERSIONS = "versions"
+COMMITTED = "_COMMITTED"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system a path lies on, and the path as that system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def _versions(spark: SparkSession, data_dir: str, pattern: str = "") -> list[int]:
+    fs, p = file_system(spark, os.path.join(data_dir, VERSIONS, "*", pattern) if pattern else os.path.join(data_dir, VERSIONS, "*"))
+    found = [f.getPath() for f in fs.globStatus(p) or []]
+    return sorted((int((f.getParent() if pattern else f).getName()) for f in found), reverse=True)
+
+
+def version_path(data_dir: str, version: int, name: str) -> str:
+    return os.path.join(data_dir, VERSIONS, f"{version:06d}", name)
+
+
+def current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the rows of a stored table are now: its newest committed version, else its first location."""
+    for version in _versions(spark, data_dir, COMMITTED):
+        path = version_path(data_dir, version, f"{name}.parquet")
+        if path_exists(spark, path):
+            return path
+    return table_path(data_dir, name)
+
+
+def replace_tables(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> None:
+    """Replace whole stored tables, all at one moment.
+
+    The new rows are written beside the old ones. Creating one marker file then makes them
+    current, so a reader sees all of the old tables or all of the new, and a job that stops before
+    that has changed nothing. One job may write to a folder at a time. Old versions are kept.
+    """
+    version = max(_versions(spark, data_dir), default=0) + 1
+    for name, rows in tables.items():
+        rows.write.mode("error").parquet(version_path(data_dir, version, f"{name}.parquet"))
+    fs, marker = file_system(spark, version_path(data_dir, version, COMMITTED))
+    if not fs.createNewFile(marker):
+        raise RuntimeError(f"another job committed version {version} of {data_dir}")
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy scan of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(current_path(spark, data_dir, name))
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that a table's files really hold; ``scan_table`` fills absent ones with NULL."""
-    return spark.read.parquet(table_path(data_dir, name)).columns
+    return spark.read.parquet(current_path(spark, data_dir, name)).columns
 
 
 class Tables:
