@@ -180,10 +180,11 @@ def test_order_statistics_are_exact(spark):
     vals = np.concatenate([rng.integers(0, 50, size=3001).astype(float), [np.nan]])
     df = spark.createDataFrame([(float(x),) for x in vals], "v double")
     clean = np.sort(vals[~np.isnan(vals)])
-    got = order_statistics(df, "v", [1, 1500, 3001], accuracy=100)
-    assert got == {1: clean[0], 1500: clean[1499], 3001: clean[3000]}
+    got = order_statistics(df, [], "v", lambda n: [F.lit(1), F.lit(1500), n], bins=3).first()
+    assert got.n == 3001 and got["values"] == [clean[0], clean[1499], clean[3000]]
     assert exact_median(df, "v") == float(np.median(clean))
-    assert exact_median(df, "v", accuracy=100) == float(np.median(clean))
+    assert exact_median(df, "v", bins=7) == float(np.median(clean))
+    assert exact_median(df.filter("v > 100"), "v") is None
     even = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (20.0,), (None,)], "v double")
     assert exact_median(even, "v") == 6.0
 
@@ -280,8 +281,8 @@ def test_grouped_median_is_exact(spark):
     rng = np.random.default_rng(2)
     rows = [("a", float(x)) for x in rng.integers(0, 40, size=801)] + [("b", 1.0), ("b", 4.0), (None, 3.0), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    for accuracy in (10000, 20):
-        got = {r.g: r.median for r in grouped_median(df, ["g"], "v", accuracy).collect()}
+    for bins in (4096, 2):
+        got = {r.g: r.median for r in grouped_median(df, ["g"], "v", bins).collect()}
         a = np.array([x for g, x in rows if g == "a"])
         assert got["a"] == float(np.median(a)) and got["b"] == 2.5 and got[None] == 3.0 and "c" not in got
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import parsing as P
 from tidemark.sources import pages as PG
 from tidemark.sources.batches import scan_batches, write_raw_batch
+from tidemark.sources.tables import scan_csv
 
 # A made-up print sheet with nested markup, an entity and a line break inside a field.
 SHEET = """<html><head><title>Unit 7 12 Alder Street, Halifax, B3K 1A1 - Listing Sheet</title></head><body>
@@ -74,17 +76,52 @@ def test_each_task_writes_its_own_batch_file(spark):
     assert scan_batches(spark, folder).count() == 30
 
 
-def test_csv_exports_are_read_with_declared_types(spark):
-    from tidemark.sources.tables import scan_csv
+# Postal code exports made up for the tests, with the list's original headers.
+POSTAL_HEADER = "Postal Code,Place Name,FSA-Province,Latitude,Longitude\n"
 
+
+def _csv(**files: str) -> str:
     folder = tempfile.mkdtemp(prefix="csv-")
-    # A made-up postal code export with the list's original headers.
-    with open(f"{folder}/postal.csv", "w", encoding="utf-8") as fh:
-        fh.write('Postal Code,Place Name,FSA-Province,Latitude,Longitude\n')
-        fh.write('B3K4T8,"Halifax, North",12,44.66,-63.6\n')
-        fh.write('B2Y1A1,Dartmouth,12,oops,-63.5\n')
-    rows = sorted(scan_csv(spark, f"{folder}/postal.csv", "postal_codes").collect())
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    return folder
+
+
+def test_csv_exports_are_matched_by_name(spark):
+    folder = _csv(
+        a=POSTAL_HEADER + 'B3K4T8,"Halifax, North",12,44.66,-63.6\n',
+        b='Longitude,"Place Name",Postal Code,Latitude,FSA-Province\n-63.5," a ""b"" \\ c\r\nd ",B2Y1A1,,12\n',
+    )
+    rows = sorted(scan_csv(spark, folder, "postal_codes").collect())
     assert [tuple(r) for r in rows] == [
-        ("B2Y1A1", "Dartmouth", 12, None, -63.5),
+        ("B2Y1A1", ' a "b" \\ c\r\nd ', 12, None, -63.5),
         ("B3K4T8", "Halifax, North", 12, 44.66, -63.6),
     ]
+
+
+def test_csv_exports_that_do_not_fit_are_refused(spark):
+    with pytest.raises(ValueError, match="longitude"):
+        scan_csv(spark, _csv(a=POSTAL_HEADER, b="Postal Code,Place Name,FSA-Province,Latitude\n"), "postal_codes")
+    with pytest.raises(Exception, match="latitude can't hold the value oops"):
+        scan_csv(spark, _csv(a=POSTAL_HEADER + "B2Y1A1,Dartmouth,12,oops,-63.5\n"), "postal_codes").collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_legacy_history_survives_a_round_trip(spark, folder):
+    from tests.conftest import data_root
+    from tidemark.plans.warehouse import import_legacy_csv
+    from tidemark.sources.tables import SCHEMAS
+
+    source = spark.read.schema(SCHEMAS["legacy_history"]).parquet(str(data_root() / folder / "legacy_history.parquet"))
+    # Text made up to be hard to quote.
+    hard = source.limit(3).withColumn("description", F.lit(' "a", \\"b\\ \n\r\n é\t, '))
+    rows = source.unionByName(hard)
+    target = tempfile.mkdtemp(prefix="csv-")
+    rows.write.mode("append").options(
+        header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+    ).csv(target)
+    got = import_legacy_csv(spark, target, tempfile.mkdtemp(prefix="legacy-"))
+    empty = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in source.schema]
+    assert got.schema == source.schema
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.select(*empty).collect()))

@@ -8,6 +8,8 @@ such join of the whole log: they are reduced to first appearances first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,14 @@ def best_geocodes(geocodes: DataFrame) -> DataFrame:
 
 
 def history(
-    updates: DataFrame, properties: DataFrame, geocodes: DataFrame, with_description: bool = False
+    updates: DataFrame, properties: DataFrame, geocodes: DataFrame, with_description: bool = False,
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """Every update event with its property and geocode columns (NULL when unmatched)."""
-    cols = HISTORY_PROPERTY_COLUMNS + (["description"] if with_description else [])
+    """Every update event with its property and geocode columns (NULL when unmatched).
+
+    ``more`` names further property columns to carry.
+    """
+    cols = [*HISTORY_PROPERTY_COLUMNS, *(["description"] if with_description else []), *more]
     props = latest_properties(properties, cols).select("prop_id", *cols)
     geo = best_geocodes(geocodes).select("address", *HISTORY_GEOCODE_COLUMNS)
     ev = updates.select(

@@ -41,7 +41,8 @@ class LinearFit:
         return out
 
 
-def _solve(gram: np.ndarray, xty: np.ndarray, names: list[str]) -> tuple[dict[str, float], list[str]]:
+def solve_normal(gram: np.ndarray, xty: np.ndarray, names: list[str]) -> tuple[dict[str, float], list[str]]:
+    """Coefficients of the kept columns, and the columns dropped as combinations of earlier ones."""
     kept: list[int] = []
     dropped: list[str] = []
     for j in range(len(names)):
@@ -104,7 +105,7 @@ def fit_ols(df: DataFrame, y: Column, design: dict[str, Column]) -> LinearFit:
             for j in range(i, len(names)):
                 gram[i, j] = gram[j, i] = float(row[f"g{i}_{j}"])
             xty[i] = float(row[f"r{i}"])
-    coef, dropped = _solve(gram, xty, names)
+    coef, dropped = solve_normal(gram, xty, names)
     intercept = my - sum(coef[k] * mx[names.index(k)] for k in coef)
     return LinearFit(names, coef, intercept, n, dropped)
 

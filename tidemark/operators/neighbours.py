@@ -29,13 +29,15 @@ def neighbour_candidates(
     keys: list[str],
     weight: str | None = None,
     group: str | None = None,
+    need: str | None = None,
 ) -> DataFrame:
     """Pairs (target row, point row, ``d``) that include the ``m`` nearest points of every target.
 
     ``targets`` and ``points`` have columns ``x`` and ``y``; all other columns are carried
     (point columns are prefixed with ``p_``). ``keys`` identify a target row. ``weight``
     names a point multiplicity column (default 1 per row). ``group`` restricts neighbours to
-    points of the same group value.
+    points of the same group value. ``need`` names a target column with its own ``m``, none
+    of which may be smaller than ``m``.
     """
     w = F.col(weight) if weight else F.lit(1)
     both = targets.select("x", "y", F.lit(0).alias("_p")).unionByName(points.select("x", "y", F.lit(1).alias("_p")))
@@ -71,7 +73,8 @@ def neighbour_candidates(
 
     block = spread(cell_counts, -1, 1).groupBy(*gcols, "s", "cx", "cy").agg(F.sum("cnt").alias("block"))
     t = targets
-    tk = list(dict.fromkeys([*keys, *gcols]))
+    tk = list(dict.fromkeys([*keys, *gcols, *([need] if need else [])]))
+    enough = F.col("block") >= (F.col(need) if need else F.lit(m))
     t_levels = (
         t.select(*tk, "x", "y", depths)
         .withColumn("cx", _cell("x", minx, size))
@@ -79,7 +82,7 @@ def neighbour_candidates(
         .join(block, [*gcols, "s", "cx", "cy"], "left")
     )
     chosen = t_levels.groupBy(*tk).agg(
-        F.coalesce(F.max(F.when(F.col("block") >= m, F.col("s"))), F.lit(0)).alias("s")
+        F.coalesce(F.max(F.when(enough, F.col("s"))), F.lit(0)).alias("s")
     )
     t_keys = spread(
         t.join(chosen, tk)

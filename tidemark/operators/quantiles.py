@@ -1,12 +1,15 @@
-"""Approximate monitoring measures built on mergeable sketches.
+"""Quantiles: approximate monitoring measures built on mergeable sketches, and exact ranks.
 
 Each sketch is a fixed-size aggregation buffer that is combined map-side and merged after
-the shuffle, so its cost does not depend on how many rows a group holds.
+the shuffle, so its cost does not depend on how many rows a group holds. Exact ranks are found
+by repeated counting, which keeps that property.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import week_start
@@ -16,6 +19,8 @@ from tidemark.operators.market import _rate
 QUANTILE_ACCURACY = 10000
 # log2 of the HLL register count: 2**14 registers give about 0.8% relative error.
 HLL_LG_K = 14
+# Steps in which a search for an exact rank counts the values of a group.
+BINS = 4096
 
 
 def approx_weekly_distinct_listings(updates: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -50,94 +55,58 @@ def approx_days_on_market_quantiles(events: DataFrame, accuracy: int = QUANTILE_
     )
 
 
-def order_statistics(values: DataFrame, col: str, ranks: list[int], accuracy: int = QUANTILE_ACCURACY) -> dict[int, float]:
-    """Exact values at 1-based ``ranks`` of a numeric column, without gathering the column.
+def order_statistics(
+    df: DataFrame, keys: list[str], col: str, ranks: Callable[[Column], list[Column]], bins: int = BINS
+) -> DataFrame:
+    """Exact values at 1-based ranks of a numeric column in each group, NULLs and NaN ignored.
 
-    A quantile sketch brackets each rank to within ``2 n / accuracy`` positions; one pass
-    counts the values below each bracket and only the values inside the brackets (about
-    ``4 n / accuracy`` per rank) are fetched and sorted to read the exact value.
-    """
-    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = v.count()
-    if n == 0:
-        return {}
-    out: dict[int, float] = {}
-    for r in ranks:
-        # The sketch's rank error is at most n / accuracy; the bracket leaves twice that,
-        # and widens (up to three times) should a bracket ever miss.
-        for widen in (2.0, 8.0, 32.0):
-            margin = widen * n / accuracy + 1
-            ps = [min(max((r - margin) / n, 0.0), 1.0), min(max((r + margin) / n, 0.0), 1.0)]
-            lo, hi = v.agg(F.percentile_approx("v", ps, accuracy).alias("b")).first()["b"]
-            below = v.filter(F.col("v") < lo).count()
-            window = sorted(x[0] for x in v.filter(F.col("v").between(lo, hi)).collect())
-            k = r - below - 1
-            if 0 <= k < len(window):
-                out[r] = window[k]
-                break
-        else:
-            raise RuntimeError(f"could not bracket rank {r} of {n}")
-    return out
-
-
-def exact_median(values: DataFrame, col: str, accuracy: int = QUANTILE_ACCURACY) -> float | None:
-    """The median (mean of the two middle values for an even count), NULLs and NaN ignored.
-
-    Two passes: the count with a sketch bracket around the middle, then the count below
-    the bracket with the values inside it (all values when there are at most ``accuracy``).
-    """
-    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    margin = 3.0 / accuracy
-    first = v.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [0.5 - margin, 0.5 + margin], accuracy).alias("b")).first()
-    n = int(first["n"])
-    if n == 0:
-        return None
-    lo, hi = (float("-inf"), float("inf")) if n <= accuracy else tuple(first["b"])
-    second = v.agg(
-        F.count_if(F.col("v") < lo).alias("below"),
-        F.array_sort(F.collect_list(F.when(F.col("v").between(lo, hi), F.col("v")))).alias("w"),
-    ).first()
-    below, window = int(second["below"]), second["w"]
-    ranks = [(n + 1) // 2] if n % 2 else [n // 2, n // 2 + 1]
-    picked = [window[r - below - 1] for r in ranks if 0 <= r - below - 1 < len(window)]
-    if len(picked) != len(ranks):
-        stats = order_statistics(values.select(F.col(col)), col, ranks, accuracy)
-        picked = [stats[r] for r in ranks]
-    return sum(picked) / len(picked)
-
-
-def grouped_median(df: DataFrame, keys: list[str], col: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Exact median of ``col`` per group (mean of the two middle values for an even count).
-
-    Per group, a quantile sketch brackets the middle ranks; only the values inside the
-    bracket are gathered and sorted (all values for groups of at most ``accuracy`` rows),
-    so a group holding most of the rows never brings them together in one task.
-    Returns ``keys``, ``n`` (non-NULL values) and ``median``.
+    ``ranks`` makes the wanted ranks from the group's count. For all groups at once, the values
+    between a group's bounds are counted in ``bins`` equal steps, and the bounds move to the least
+    and greatest value of the step that holds the rank, until they meet. However many values a
+    group has, only its counts come together. Returns the keys, ``n`` and ``values`` (an array in
+    the order of the ranks).
     """
-    if not keys:
-        raise ValueError("grouped_median needs at least one key; use exact_median for a whole column")
-    v = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    margin = 3.0 / accuracy
-    stats = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)], accuracy).alias("_b"),
-    )
-    small = F.col("n") <= accuracy
-    stats = stats.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], "n",
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[0]).alias("_lo"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[1]).alias("_hi"),
-    )
-    on = F.col(keys[0]).eqNullSafe(F.col(f"_k_{keys[0]}"))
-    for k in keys[1:]:
-        on = on & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    joined = v.join(stats, on).select(*keys, "_v", "n", "_lo", "_hi")
-    win = joined.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_v")))).alias("_w"),
-    )
-    lo_rank = F.floor((F.col("n") + 1) / 2).cast("int") - F.col("_below").cast("int")
-    hi_rank = F.floor(F.col("n") / 2).cast("int") + 1 - F.col("_below").cast("int")
-    median = (F.try_element_at("_w", lo_rank) + F.try_element_at("_w", hi_rank)) / 2
-    return win.select(*keys, "n", median.alias("median"))
+    whole_column = not keys
+    if whole_column:
+        df, keys = df.select(F.lit(0).alias("_all"), col), ["_all"]
+    names = {k: f"_k{i}" for i, k in enumerate(keys)}
+    by = [*names.values(), "_n", "_i", "_rank"]
+    value = F.col(col).cast("double")
+    counted = df.select(*keys, value.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counted = counted.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    whole = counted.groupBy(*[F.col(k).alias(v) for k, v in names.items()]).agg(
+        F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    ).filter("_n > 0")
+    rows = whole.select("*", F.posexplode(F.array(*[r.cast("long") for r in ranks(F.col("_n"))])).alias("_i", "_rank")).checkpoint()
+    done = rows.filter("_lo = _hi")
+    while not (rows := rows.filter("_lo < _hi")).isEmpty():
+        same = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+        for k, v in names.items():
+            same = same & F.col(k).eqNullSafe(F.col(v))
+        # For a whole column there is one row for each rank.
+        inside = counted.join(F.broadcast(rows) if whole_column else rows, same)
+        step = F.least(F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins), F.lit(bins - 1))
+        steps = inside.groupBy(*by, step.alias("_step")).agg(F.sum("_c").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+        below = F.sum("_c").over(Window.partitionBy(*by).orderBy("_step")) - F.col("_c")
+        here = steps.withColumn("_below", below).filter("_rank > _below AND _rank <= _below + _c")
+        rows = here.withColumn("_rank", F.col("_rank") - F.col("_below")).select(*names.values(), "_n", "_lo", "_hi", "_i", "_rank").checkpoint()
+        done = done.unionByName(rows.filter("_lo = _hi"))
+    found = done.groupBy(*names.values(), "_n").agg(F.sort_array(F.collect_list(F.struct("_i", "_lo"))).alias("_found"))
+    return found.select(*[F.col(v).alias(k) for k, v in names.items()], F.col("_n").alias("n"), F.col("_found._lo").alias("values"))
+
+
+def _middle(n: Column) -> list[Column]:
+    """The two middle ranks, which are one for an odd count."""
+    return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
+
+
+def exact_median(values: DataFrame, col: str, bins: int = BINS) -> float | None:
+    """The median of a whole column (mean of the two middle values for an even count), NULLs and NaN ignored."""
+    found = order_statistics(values, [], col, _middle, bins).first()
+    return None if found is None else (found["values"][0] + found["values"][1]) / 2
+
+
+def grouped_median(df: DataFrame, keys: list[str], col: str, bins: int = BINS) -> DataFrame:
+    """Exact median of ``col`` per group: the keys, ``n`` (non-NULL values) and ``median``."""
+    middle = (F.col("values")[0] + F.col("values")[1]) / 2
+    return order_statistics(df, keys, col, _middle, bins).select(*keys, "n", middle.alias("median"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import config
@@ -27,16 +28,20 @@ CARRIED = [
     "bathrooms", "building_age", "garage", "waterfront", "lat", "lon",
 ]
 KNN_SHARE = 0.03
+KNN_FRACTIONS = (0.01, 0.02, 0.03, 0.05, 0.1)
 MAX_PRED = 1500000
 
 
-def valuation_cohort(hist: DataFrame) -> DataFrame:
-    """Halifax-area homes under a million with an area: first row per (pid, status, price)."""
+def valuation_cohort(hist: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Halifax-area homes under a million with an area: first row per (pid, status, price).
+
+    ``more`` names further columns of ``hist`` to carry.
+    """
     rows = in_region(hist).filter(
         F.col("type").isin(config.HOME_TYPES)
         & (F.col("price") < 1000000)
         & (F.col("sqft_mla").isNotNull() | F.col("sqft_tla").isNotNull())
-    ).select(*CARRIED)
+    ).select(*CARRIED, *more)
     first = keep_first(rows, ["pid", "status", "price"], ["datetime", "update_id"])
     sqft = blended_sqft(F.col("sqft_mla"), F.col("sqft_tla"))
     return add_model_loc(first.withColumn("sqft", sqft).withColumn("rate", _rate(F.col("price"), F.col("sqft"))))
@@ -95,21 +100,21 @@ def knn_rate(cohort: DataFrame, k: int | None = None) -> DataFrame:
         .select("lat", "lon", (F.col("lat") / slat).alias("x"), (F.col("lon") / slon).alias("y"))
     )
     pairs = neighbour_candidates(targets, points, k + 1, keys=["lat", "lon"])
-    rank = Window.partitionBy("lat", "lon").orderBy("d", "p_update_id")
-    near = pairs.withColumn("_rank", F.row_number().over(rank)).filter(F.col("_rank") <= k + 1)
-    per = near.groupBy("lat", "lon").agg(
-        F.max_by("d", "_rank").alias("D"),
-        F.collect_list(F.struct("_rank", "d", "p_rate")).alias("nb"),
-    )
+    return nearest_rate(pairs, ["lat", "lon"], F.lit(k))
+
 
-    def ratio(e):
-        return F.least(F.greatest(F.try_divide(e["d"], F.col("D")), F.lit(1e-6)), F.lit(1 - 1e-6))
+def nearest_rate(pairs: DataFrame, keys: list[str], k: Column) -> DataFrame:
+    """``knn_rate`` per ``keys`` from candidate pairs: the mean rate of the ``k`` nearest sales by inverse distance.
 
-    firstk = F.filter("nb", lambda e: e["_rank"] <= k)
-    w = F.transform(firstk, lambda e: F.struct((F.lit(1.0) / ratio(e)).alias("w"), e["p_rate"].alias("r")))
-    num = F.aggregate(w, F.lit(0.0), lambda acc, e: acc + e["w"] * e["r"])
-    den = F.aggregate(w, F.lit(0.0), lambda acc, e: acc + e["w"])
-    return per.select("lat", "lon", F.try_divide(num, den).alias("knn_rate"))
+    Distances count in units of the next sale's, the farthest if there is none; if that is 0, all
+    weigh the same. Ranks and sums
+    are taken from sorted rows, so no list of a place's neighbours is held.
+    """
+    target = Window.partitionBy(*keys)
+    near = pairs.withColumn("_rank", F.row_number().over(target.orderBy("d", "p_update_id"))).filter(F.col("_rank") <= k + 1)
+    near = near.withColumn("_unit", F.max("d").over(target)).filter(F.col("_rank") <= k)
+    weight = 1 / F.least(F.greatest(F.try_divide("d", "_unit"), F.lit(1e-6)), F.lit(1 - 1e-6))
+    return near.groupBy(*keys).agg(F.try_divide(F.sum(weight * F.col("p_rate")), F.sum(weight)).alias("knn_rate"))
 
 
 def local_rate(cohort: DataFrame, k: int | None = None) -> DataFrame:
@@ -132,12 +137,59 @@ def local_rate(cohort: DataFrame, k: int | None = None) -> DataFrame:
     return out.withColumn("local_rate", rate).withColumn("source", source).drop("_pf", "_ml", "_postal_rate", "_loc_rate", "knn_rate")
 
 
-def _price_design(style_levels: list, age_mean: float) -> dict:
+def tune_knn_neighbours(cohort: DataFrame, fractions: Sequence[float] = KNN_FRACTIONS) -> DataFrame:
+    """Leave-one-out error of the nearest-sales rate for several numbers of neighbours, given as shares of the sales.
+
+    One neighbour search serves all of them: each sale is ranked against the others once, and
+    every share sums up its own first ranks. Other sales at the same spot stay neighbours.
+    """
+    is_train = (
+        (F.col("status") == "Sold") & F.col("rate").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    )
+    stats = cohort.agg(
+        F.count_if(F.col("status") == "Sold").alias("n_sold"),
+        F.stddev_samp(F.when(is_train, F.col("lat"))).alias("slat"),
+        F.stddev_samp(F.when(is_train, F.col("lon"))).alias("slon"),
+    ).first()
+    shares = sorted(fractions)
+    ks = [max(1, math.floor(share * stats["n_sold"])) for share in shares]
+    sales = cohort.filter(is_train).select(
+        "update_id", "rate", (F.col("lat") / (stats["slat"] or 1.0)).alias("x"), (F.col("lon") / (stats["slon"] or 1.0)).alias("y"),
+        F.monotonically_increasing_id().alias("sale"),
+    ).checkpoint()
+    spot = Window.partitionBy("x", "y").orderBy("update_id", "sale")
+    # Of the sales at one spot, each sale needs the next unit and itself beyond the k nearest.
+    points = sales.withColumn("_r", F.row_number().over(spot)).filter(F.col("_r") <= max(ks) + 2).drop("_r")
+    pairs = neighbour_candidates(sales, points, max(ks) + 2, keys=["sale"]).filter("sale != p_sale")
+    target = Window.partitionBy("sale")
+    near = pairs.withColumn("_rank", F.row_number().over(target.orderBy("d", "p_update_id", "p_sale")))
+    near = near.filter(F.col("_rank") <= max(ks) + 1)
+    near = near.withColumns({f"_unit{i}": F.max(F.when(F.col("_rank") <= k + 1, F.col("d"))).over(target) for i, k in enumerate(ks)})
+    rates = []
+    for i, k in enumerate(ks):
+        unit = F.col(f"_unit{i}")
+        ratio = F.when(unit == 0, 1.0).otherwise(F.least(F.greatest(F.try_divide("d", unit), F.lit(1e-6)), F.lit(1 - 1e-6)))
+        weight = F.when(F.col("_rank") <= k, 1 / ratio)
+        rates.append((F.try_divide(F.sum(weight * F.col("p_rate")), F.sum(weight)) - F.first("rate")).alias(f"e{i}"))
+    errors = near.groupBy("sale").agg(*rates)
+    sums = [
+        m.alias(f"{name}{i}") for i in range(len(ks)) for name, m in (
+            ("n", F.count(f"e{i}")), ("rmse", F.sqrt(F.avg(F.pow(f"e{i}", F.lit(2))))), ("mae", F.avg(F.abs(f"e{i}"))),
+        )
+    ]
+    found = errors.agg(*sums).first()
+    known = [(found[f"rmse{i}"], i) for i in range(len(ks)) if found[f"rmse{i}"] is not None]
+    best = min(known)[1] if known else None
+    rows = [(share, k, found[f"n{i}"], found[f"rmse{i}"], found[f"mae{i}"], i == best) for i, (share, k) in enumerate(zip(shares, ks))]
+    return cohort.sparkSession.createDataFrame(rows, "fraction double, k long, n long, rmse double, mae double, is_best boolean")
+
+
+def price_design(style_levels: list, age_mean: float | Column) -> dict:
     """Main effects first, then one local-rate-times-area slope per style level."""
     d = {
         "garage": F.col("garage").cast("double"),
         "bathrooms": F.col("bathrooms").cast("double"),
-        "building_age": F.coalesce(F.col("building_age").cast("double"), F.lit(age_mean)),
+        "building_age": F.coalesce(F.col("building_age").cast("double"), age_mean if isinstance(age_mean, Column) else F.lit(age_mean)),
         "waterfront_access": F.coalesce(F.col("waterfront").contains("Access:"), F.lit(False)).cast("double"),
     }
     d.update({
@@ -153,9 +205,9 @@ def fit_sale_price(rated: DataFrame) -> tuple[LinearFit, dict, list]:
     age_mean = sold.agg(F.avg("building_age")).first()[0]
     age_mean = float(age_mean) if age_mean is not None else 0.0
     guard = F.col("style").isNotNull() & F.col("local_rate").isNotNull() & F.col("sqft").isNotNull()
-    train = complete_rows(sold.filter(guard), F.col("price"), _price_design([], age_mean))
+    train = complete_rows(sold.filter(guard), F.col("price"), price_design([], age_mean))
     _, styles = indicator_design(train, "style", "")
-    design = _price_design(styles, age_mean)
+    design = price_design(styles, age_mean)
     fit = fit_ols(train, F.col("price"), design)
     return fit, design, styles
 
@@ -173,8 +225,7 @@ def predict_sale_price(cohort: DataFrame, k: int | None = None) -> DataFrame:
 def value_scores(predicted: DataFrame) -> DataFrame:
     """Excess value of each prediction and its robust z-score (median and scaled MAD).
 
-    Both medians are exact; each is read from a sketch-bracketed window of values, so no
-    task or driver holds the whole column.
+    Both medians are exact and found by counting, so no task or driver holds the column.
     """
     rows = predicted.withColumn("xsv", F.col("pred") - F.col("price")).withColumn(
         "xsv_pct", F.try_divide(F.col("xsv"), F.nullif(F.col("price").cast("double"), F.lit(0.0)))

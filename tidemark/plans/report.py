@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,11 @@ REPORT_EVENT_COLUMNS = [
 ]
 
 
-def load_history(spark: SparkSession, data_dir: str, with_description: bool = False) -> DataFrame:
+def load_history(spark: SparkSession, data_dir: str, with_description: bool = False, more: Sequence[str] = ()) -> DataFrame:
     """The wide event-property-geocode relation of a warehouse folder."""
     prepare(spark)
     t = Tables(spark, data_dir)
-    return H.history(t.listing_updates, t.property_records, t.geocodes, with_description)
+    return H.history(t.listing_updates, t.property_records, t.geocodes, with_description, more)
 
 
 def load_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import config
+from tidemark.operators import backtest as B
+from tidemark.operators import comparables as C
 from tidemark.operators import valuation as V
 from tidemark.plans.report import load_history
 
@@ -94,3 +97,19 @@ def search_street(spark: SparkSession, data_dir: str, pattern: str = "Alder") ->
 def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display rows of scored listings: date, street with unit, area, prices, size and score."""
     return V.listing_table(scored(spark, data_dir))
+
+
+def tune_knn_neighbours(spark: SparkSession, data_dir: str, fractions: Sequence[float] = V.KNN_FRACTIONS) -> DataFrame:
+    """Leave-one-out error of the neighbourhood rate for several numbers of nearby sales."""
+    return V.tune_knn_neighbours(cohort(spark, data_dir, True), fractions)
+
+
+def comparable_sales(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The most similar sales in the neighbourhood of each unsold listing."""
+    rows = V.valuation_cohort(load_history(spark, data_dir, more=["bedrooms"]), ["bedrooms"])
+    return C.comparable_sales(rows.checkpoint(), n)
+
+
+def backtest_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the valuation on each month's sales when it knows earlier sales only."""
+    return B.backtest_valuation(cohort(spark, data_dir, True))

@@ -7,9 +7,13 @@ the Parquet reader as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
+import csv
 import os
+import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D, TS, DT, B = (
@@ -164,29 +168,60 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def snake_case(name: str) -> str:
     """'FSA-Province' -> 'fsa_province', 'Place Name' -> 'place_name'."""
-    import re
-
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
+CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _header_lines(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The first line of each CSV file under ``path``, with the files that begin with it."""
+    jvm = spark.sparkContext._jvm
+    fs, p = file_system(spark, path)
+    found: dict[str, list[str]] = {}
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")) or not status.getLen():
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
+        try:
+            line = (reader.readLine() or "").removeprefix("\ufeff")
+        finally:
+            reader.close()
+        found.setdefault(line, []).append(status.getPath().toString())
+    return found
+
+
+def _typed(name: str, kind: T.DataType) -> Column:
+    """The text as its declared type; empty text is NULL, and a value that doesn't fit stops the job."""
+    text = F.nullif(F.col(f"`{name}`"), F.lit(""))
+    if kind == S:
+        return text.alias(name)
+    message = F.concat(F.lit(f"{name} can't hold the value "), text)
+    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), F.raise_error(message).cast(kind))).alias(name)
+
+
 def scan_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a header CSV export of a table (quoted multi-line fields allowed).
+    """Read CSV files with a header line as the rows of a declared table, altering nothing.
 
-    Headers are turned into snake_case and the columns cast to the table's declared types;
-    columns the file lacks come out NULL. Every value is read as text first, never inferred.
+    Columns are matched by name after the header is put in snake case, so files may order them
+    differently. Quoted text keeps its commas, quotes (written twice), backslashes, line breaks and
+    outer spaces. Raises ``ValueError`` if a file lacks a column, has one that the table
+    doesn't know, or names one twice; a value of another type stops the job that reads it. Quoted
+    line breaks keep a file from being split, so each is read by one task.
     """
-    from pyspark.sql import functions as F
-
-    raw = (
-        spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-        .option("inferSchema", "false").csv(path)
-    )
-    raw = raw.toDF(*[snake_case(c) for c in raw.columns])
-    schema = SCHEMAS[name]
-    cols = []
-    for f in schema.fields:
-        if f.name in raw.columns:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    wanted = [f.name for f in SCHEMAS[name].fields]
+    parts = []
+    for line, files in sorted(_header_lines(spark, path).items()):
+        columns = [snake_case(c) for c in next(csv.reader([line]), [])]
+        if sorted(columns) != sorted(wanted):
+            missing, unknown = sorted(set(wanted) - set(columns)), sorted(set(columns) - set(wanted))
+            raise ValueError(f"{files[0]}: missing columns {missing}, unknown {unknown}, {len(columns)} in all for {len(wanted)}")
+        text = T.StructType([T.StructField(c, S) for c in columns])
+        raw = spark.read.schema(text).options(header="true", enforceSchema="true", mode="FAILFAST", **CSV_OPTIONS).csv(files)
+        parts.append(raw.select(*[_typed(f.name, f.dataType) for f in SCHEMAS[name].fields]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], SCHEMAS[name])
