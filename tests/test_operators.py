@@ -237,15 +237,17 @@ def test_hedonic_predictions_match_a_local_fit(spark, sf001):
     assert np.allclose(got, want, rtol=1e-6, atol=1e-3)
 
 
-def test_previous_row_by_sequence_equals_window(spark):
+def test_previous_row_of_each_key(spark):
     from tidemark.operators.sequence import with_previous
 
     rows = [(1 if i % 3 else 2, i, float(100 + i)) for i in range(40)] + [(None, 99, 1.0), (3, 5, 7.0)]
     df = spark.createDataFrame(rows, "k long, t long, v double")
-    by_window = {(r.k, r.t): r.prev for r in with_previous(df, "k", ["t"], "v", "prev").collect()}
-    by_sequence = {(r.k, r.t): r.prev for r in with_previous(df, "k", ["t"], "v", "prev", max_key_rows=1).collect()}
-    assert by_window == by_sequence
-    assert by_window[(1, 2)] == 101.0 and by_window[(3, 5)] is None and by_window[(None, 99)] is None
+    got = {(r.k, r.t): r.prev for r in with_previous(df, "k", ["t"], "v", "prev").collect()}
+    want, last = {}, {}
+    for k, t, v in sorted(rows, key=lambda r: r[1]):
+        want[k, t], last[k] = last.get(k), v
+    assert got == want
+    assert got[(1, 2)] == 101.0 and got[(3, 5)] is None and got[(None, 99)] is None
 
 
 def test_loess_bandwidth_is_the_span_neighbour_distance(spark):

@@ -125,3 +125,8 @@ def test_legacy_history_survives_a_round_trip(spark, folder):
     empty = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name) for f in source.schema]
     assert got.schema == source.schema
     assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.select(*empty).collect()))
+
+
+def test_nested_rows_keep_document_order():
+    page = '<title>T</title><ul><li class="row">Outer <ul><li class="row">Inner</li></ul> end</li><li class="row">Next</li><li class="row">Open'
+    assert PG.parse_sheet(page)["fields"] == ["Outer Inner end", "Inner", "Next", "Open"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import report
@@ -63,7 +64,7 @@ def test_a_state_stays_readable_when_its_replacement_stops_half_way(spark):
     assert len([x for x in os.listdir(folder) if x.startswith("slot=")]) == 3
 
 
-def test_streaming_load_equals_batch_load(spark, sf0001):
+def test_streaming_load_equals_batch_load(spark, sf0001, monkeypatch):
     from tidemark.plans import warehouse as WH
     from tidemark.sources.tables import SCHEMAS, table_path
 
@@ -87,13 +88,34 @@ def test_streaming_load_equals_batch_load(spark, sf0001):
             fh.write("\n".join(values) + "\n")
     # An empty batch file is consumed without rows.
     open(os.path.join(inbox, "listings_2020010101.csv"), "w").close()
-    # All files in one micro-batch: the same rows as the one-shot load, ids included.
-    wh = warehouse()
-    SJ.ingest_stream(spark, inbox, wh, tempfile.mkdtemp(prefix="ckpt-"), t.postal_codes, t.gazetteer, files_per_batch=10000)
-    assert _rows(SJ.streamed_updates(spark, wh)) == _rows(batch)
-    # Files spread over micro-batches: new listings are numbered in arrival order, everything
-    # else is the same.
-    wh = warehouse()
-    SJ.ingest_stream(spark, inbox, wh, tempfile.mkdtemp(prefix="ckpt-"), t.postal_codes, t.gazetteer, files_per_batch=7)
-    cols = ["update_id", "datetime", "status", "price", "days_on_market", "source_file"]
-    assert _rows(SJ.streamed_updates(spark, wh).select(*cols)) == _rows(batch.select(*cols))
+    def load(wh: str, ckpt: str) -> list:
+        SJ.ingest_stream(spark, inbox, wh, ckpt, t.postal_codes, t.gazetteer, files_per_batch=7)
+        return _rows(SJ.streamed_updates(spark, ckpt))
+
+    # However the files fall into micro-batches, new listings get the same ids.
+    assert load(warehouse(), tempfile.mkdtemp(prefix="ckpt-")) == _rows(batch)
+
+    # Stopped among the micro-batches, then between appending properties and updates.
+    wh, ckpt = warehouse(), tempfile.mkdtemp(prefix="ckpt-")
+    parse, apply, calls = WH.parse_lines, WH.apply_delta, []
+
+    def stopping_parse(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return parse(*args)
+
+    def stopping_apply(session, folder, delta):
+        delta["property_records"].write.mode("append").parquet(table_path(folder, "property_records"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(WH, "parse_lines", stopping_parse)
+    with pytest.raises(Exception, match="stopped"):
+        load(wh, ckpt)
+    monkeypatch.setattr(WH, "apply_delta", stopping_apply)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load(wh, ckpt)
+    monkeypatch.setattr(WH, "apply_delta", apply)
+    assert load(wh, ckpt) == _rows(batch) == load(wh, ckpt)
+    stored, before = WH.read_stored(spark, wh, "listing_updates").count(), t.listing_updates.count()
+    assert stored == before + batch.count()

@@ -1,45 +1,28 @@
 """Previous-row lookups within a key, without gathering a key's rows in one task.
 
-A ``lag`` window partitioned by the key sorts all of a key's rows in a single task, so
-one parcel holding a large share of the events would stall the stage. When the largest
-key is small (checked by one partial aggregation) the window is used; otherwise rows are
-numbered globally in (key, order) with a range-partitioned numbering (each task numbers
-its own slice), and each row finds its predecessor by an equi-join on the number minus
-one: the join key is unique, so no key is hot.
+A ``lag`` window partitioned by the key would sort all of a key's rows in a single task, so one
+parcel holding a large share of the events would stall the stage. Rows are numbered globally in
+(key, order) instead, each task numbering its own range, and each row finds its predecessor by an
+equi-join on the number minus one: the join key is unique, so no key is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.warehouse import dense_number
 
-# Largest number of rows one key may have for its rows to be ordered in a single task.
-MAX_KEY_ROWS = 2_000_000
-
 
 def with_previous(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    name: str,
-    tie_break: Sequence[str] = (),
-    max_key_rows: int = MAX_KEY_ROWS,
+    df: DataFrame, key: str, order: Sequence[str], value: str, name: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Adds ``name``: ``value`` of the previous row with the same ``key`` in ``order`` (NULL for
     the first row of a key). Rows with a NULL key get NULL. ``tie_break`` columns settle rows
     that tie on ``order``."""
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_key_rows:
-        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in (*order, *tie_break)])
-        prev = F.when(F.col(key).isNotNull(), F.lag(value).over(w))
-        return df.withColumn(name, prev)
-    cols = [F.col(c).asc_nulls_last() for c in (key, *order, *tie_break)]
-    numbered = dense_number(df, cols)
+    numbered = dense_number(df, [F.col(c).asc_nulls_last() for c in (key, *order, *tie_break)])
     prev = numbered.select(
         (F.col("_n") + 1).alias("_n"), F.col(key).alias("_prev_key"), F.col(value).alias("_prev_value")
     )

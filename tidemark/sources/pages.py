@@ -33,10 +33,10 @@ def _classes(attrs: list[tuple[str, str | None]]) -> set[str]:
 
 
 class _Capture:
-    __slots__ = ("tag", "depth", "parts", "kind")
+    __slots__ = ("tag", "depth", "parts", "kind", "place")
 
-    def __init__(self, tag: str, kind: str):
-        self.tag, self.kind, self.depth, self.parts = tag, kind, 1, []
+    def __init__(self, tag: str, kind: str, place: int = 0):
+        self.tag, self.kind, self.place, self.depth, self.parts = tag, kind, place, 1, []
 
 
 class _SheetParser(HTMLParser):
@@ -62,7 +62,9 @@ class _SheetParser(HTMLParser):
             self._seen_desc = True
             self._open.append(_Capture(tag, "desc"))
         elif tag == "li" and "row" in _classes(attrs):
-            self._open.append(_Capture(tag, "field"))
+            # The place is taken when the item opens, so nested items follow the one around them.
+            self._open.append(_Capture(tag, "field", place=len(self.fields)))
+            self.fields.append("")
 
     def handle_endtag(self, tag):
         keep = []
@@ -86,7 +88,7 @@ class _SheetParser(HTMLParser):
         elif cap.kind == "desc":
             self.description = text.strip()
         else:
-            self.fields.append(_WS.sub(" ", text).strip())
+            self.fields[cap.place] = _WS.sub(" ", text).strip()
 
     def close(self):
         super().close()

@@ -22,11 +22,6 @@ from tidemark.plans import warehouse as WH
 from tidemark.session import prepare
 from tidemark.sources.tables import SCHEMAS, UPDATE_COLUMNS
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     """Numbers of the completely written versions of a table, in ascending order."""
@@ -103,7 +98,7 @@ def ingest_stream(
     files_per_batch: int = 50,
     trigger: dict | None = None,
 ):
-    """Load every new batch file of ``inbox`` once, in arrival order, surviving restarts.
+    """Load every new batch file of ``inbox`` once, surviving restarts (see ``ingest_line_stream``).
 
     Returns the started query (already finished for the default trigger).
     """
@@ -137,39 +132,68 @@ def ingest_line_stream(
 ):
     """Load a stream of batch lines (source_file, line_no, value), surviving restarts.
 
-    Each micro-batch plans its delta against the stored tables and keeps it under
-    ``_deltas/batch=<id>``; a replayed batch (after a crash) reuses the kept delta instead of
-    planning again, and the append skips keys already stored, so nothing lands twice.
+    Micro-batches only parse their lines and keep the observations under ``checkpoint``. When all
+    input has been read, ``load_arrivals`` adds them to the warehouse in one load, so ids don't
+    depend on how files fell into micro-batches. A trigger that never ends loads after each of them.
     Returns the started query (already finished for the default trigger).
     """
     prepare(spark)
+    endless = trigger is not None and not trigger.keys() & {"availableNow", "once"}
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        kept = f"{warehouse}/_deltas/batch={batch_id:012d}"
-        names = ["property_records", "listing_updates", "geocodes", WH.LOADED_FILES]
-        if _fs_exists(batch.sparkSession, f"{kept}/_complete"):
-            delta = {n: batch.sparkSession.read.parquet(f"{kept}/{n}") for n in names}
-        else:
-            planned = WH.plan_ingest(batch.sparkSession, warehouse, batch, postal_codes, gazetteer)
-            for n in names:
-                planned[n].write.mode("overwrite").parquet(f"{kept}/{n}")
-            batch.sparkSession.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(f"{kept}/_complete")
-            delta = {n: batch.sparkSession.read.parquet(f"{kept}/{n}") for n in names}
-        WH.apply_delta(batch.sparkSession, warehouse, delta)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.persist()
+        WH.parse_lines(lines, postal_codes).write.mode("overwrite").parquet(f"{checkpoint}/{ARRIVALS}/records/v={batch_id:012d}")
+        lines.select("source_file").distinct().write.mode("overwrite").parquet(f"{checkpoint}/{ARRIVALS}/files/v={batch_id:012d}")
+        lines.unpersist()
+        if endless:
+            load_arrivals(batch.sparkSession, warehouse, checkpoint, gazetteer)
 
     q = (
-        lines.writeStream.foreachBatch(load)
+        lines.writeStream.foreachBatch(keep)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     q.awaitTermination()
+    load_arrivals(spark, warehouse, checkpoint, gazetteer)
     return q
 
 
-def streamed_updates(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Update rows appended by all micro-batches of :func:`ingest_stream` so far."""
-    path = f"{warehouse}/_deltas/*/listing_updates"
+ARRIVALS, LOADS = "arrivals", "loads"
+
+
+def load_arrivals(spark: SparkSession, warehouse: str, checkpoint: str, gazetteer: DataFrame) -> None:
+    """Add the observations kept since the last load to the warehouse.
+
+    It can stop anywhere and be repeated: the rows to append are kept before the first of them is,
+    and the append skips keys already stored. A load that stopped is finished first.
+    """
+    names = ["property_records", "listing_updates", "geocodes", WH.LOADED_FILES]
+    kept = f"{checkpoint}/{LOADS}"
+    while True:
+        planned, applied = (max(_versions(spark, f"{kept}/{step}"), default=-1) for step in ("planned", "applied"))
+        if planned == applied:
+            fresh = [v for v in _versions(spark, f"{checkpoint}/{ARRIVALS}/files") if v > applied]
+            if not fresh:
+                return
+            planned = fresh[-1]
+            records, files = (
+                spark.read.parquet(*[f"{checkpoint}/{ARRIVALS}/{part}/v={v:012d}" for v in fresh]) for part in ("records", "files")
+            )
+            for name, rows in WH.plan_records(spark, warehouse, records, files, gazetteer).items():
+                rows.write.mode("overwrite").parquet(f"{kept}/{name}/v={planned:012d}")
+            _mark(spark, f"{kept}/planned", planned)
+        WH.apply_delta(spark, warehouse, {n: spark.read.parquet(f"{kept}/{n}/v={planned:012d}") for n in names})
+        _mark(spark, f"{kept}/applied", planned)
+
+
+def _mark(spark: SparkSession, folder: str, version: int) -> None:
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").json(f"{folder}/v={version:012d}")
+
+
+def streamed_updates(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Update rows appended by all loads of the stream with this checkpoint so far."""
+    path = f"{checkpoint}/{LOADS}/listing_updates/*"
     return spark.read.schema(SCHEMAS["listing_updates"]).parquet(path).select(*UPDATE_COLUMNS).distinct()
 
 
