@@ -242,6 +242,23 @@ def test_article_elements_do_not_replace_the_densest_text():
     assert html_text.main_text(split).splitlines() == body + more
 
 
+def test_comments_and_notices_longer_than_the_article_are_left_out():
+    text, others = lines_of("body", 3), lines_of("comment, which is longer than any of the article", 12)
+    body, long = paragraphs(text), paragraphs(others)
+    each = "".join(f"<article class='comment odd'><p>{x}</p></article>" for x in others)
+    for page in (
+        f"<div>{body}</div><div class=comments>{long}</div>",
+        f"<article>{body}</article><div class=comments>{long}</div>",
+        f"<article>{body}<div class=comments>{long}</div></article>",
+        f"<article>{body}</article><section id=comments>{each}</section>",
+        f"<div>{body}</div>{each}",
+        f"<div class=cookie-notice>{long}</div><article>{body}</article>",
+        f"<div class=cookie-notice>{long}</div><div>{body}</div>",
+        f"<form><article>{body}</article><div class=comments>{long}</div></form>",
+    ):
+        assert html_text.main_text(f"<body>{page}</body>").splitlines() == text
+
+
 def test_wrappers_named_like_boilerplate_keep_their_article():
     text = lines_of("body", 4)
     body = paragraphs(text)

@@ -5,8 +5,8 @@ them that are link text. The node with the largest sum of its children's densiti
 article. On the way from there to the body the lowest density is the threshold: other blocks along
 that way which reach it belong to the article too. The page's own article and main elements only
 adjust the borders of that choice. Elements that never hold an article's text are left out before
-anything is measured; forms and elements named like boilerplate only if they hold little of the
-page's text, as wrappers of whole articles have such names too.
+anything is measured, and so are forms and elements named like boilerplate, however long, unless
+they are wrappers: then all headlines and article elements of the page lie in them.
 """
 
 from __future__ import annotations
@@ -31,14 +31,18 @@ INLINE = frozenset(
     "time tt u var wbr br img".split()
 )
 ARTICLE = ("article", "main")
-#: A form or an element named like boilerplate is left out if it holds less than this part of the page's text without links.
-SMALL_PART = 0.3
+#: Elements that show where the article is.
+SIGNS = (*ARTICLE, "h1")
 #: Words of class, id and role that mark menus, notices, adverts, forms and comments.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|modal|nav\w*|newsletter|"
     r"notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words of elements that repeat the form of an article for each reader or each other page.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])", re.IGNORECASE)
+#: A name that begins so tells of the page around an element (``has-sidebar``, ``no-comments``), not of the element.
+LAYOUT = re.compile(r"(?:has|no|with|without|hide|show|layout)[_-]", re.IGNORECASE)
 #: Start tags that close an open element of the same group: paragraphs end where a block begins.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -51,6 +55,7 @@ class Node:
     parent: Node | None = None
     skipped: bool = False
     doubtful: bool = False
+    comments: bool = False
     parts: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 1
@@ -83,12 +88,13 @@ class Tree(HTMLParser):
             self._close(("p",), ("article", "section", "div", "table", "td", "li", "blockquote"))
         if tag in CLOSES:
             self._close(CLOSES[tag], ("ul", "ol", "dl", "table", "select"))
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marks = " ".join(m for k, v in attrs if k in ("class", "id", "role") for m in (v or "").split() if not LAYOUT.match(m))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         page_header = tag == "header" and not self._inside(ARTICLE)
-        named = tag not in ("html", "body", *ARTICLE) and BOILERPLATE.search(marks)
+        comments = tag not in ("html", "body", "main") and bool(COMMENTS.search(marks))
+        named = comments or tag not in ("html", "body", *ARTICLE) and BOILERPLATE.search(marks)
         skipped = self.here.skipped or tag in SKIPPED or hidden or page_header
-        node = Node(tag, self.here, skipped, tag == "form" or bool(named))
+        node = Node(tag, self.here, skipped, tag == "form" or bool(named), comments or self.here.comments)
         self.here.parts.append(node)
         if tag not in VOID:
             self.here = node
@@ -121,24 +127,21 @@ def _ordered(root: Node) -> list[Node]:
     return out
 
 
-def _skip_small(root: Node) -> None:
-    """Skip the doubtful elements that hold only a small part of the page's text without links.
+def _skip_boilerplate(root: Node) -> None:
+    """Skip the doubtful elements, but for those that all signs of the page's article lie in.
 
-    A single line of text beside an article element is skipped too: an advert can outweigh a short article.
+    Comments have no signs of their own. A page with text in doubtful elements alone keeps them, comments excepted.
     """
     nodes = _ordered(root)
-    plain = dict.fromkeys(map(id, nodes), 0)
-    for node in reversed(nodes):
-        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
-        plain[id(node)] = 0 if node.tag == "a" else plain[id(node)] + own
-        if node.parent is not None:
-            plain[id(node.parent)] += plain[id(node)]
-    articles = [n for n in nodes if n.tag in ARTICLE and plain[id(n)]]
-    for node in nodes:
-        if node.doubtful:
-            small = plain[id(node)] <= SMALL_PART * plain[id(root)]
-            line = all(c.tag in INLINE and c.tag != "br" for c in node.children())
-            node.skipped = small or line and any(a not in _way_up(node) for a in articles)
+    signs = {id(n): int(n.tag in SIGNS and not n.comments) for n in nodes}
+    for node in reversed(nodes[1:]):
+        signs[id(node.parent)] += signs[id(node)]
+    doubtful = [n for n in nodes if n.doubtful and not 0 < signs[id(n)] == signs[id(root)]]
+    for node in doubtful:
+        node.skipped = True
+    if not any(isinstance(p, str) and p.strip() for n in _ordered(root) for p in n.parts):
+        for node in doubtful:
+            node.skipped = node.comments
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -236,7 +239,7 @@ def main_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
-    _skip_small(tree.root)
+    _skip_boilerplate(tree.root)
     nodes = _ordered(tree.root)
     _measure(nodes)
     if not nodes[0].chars:
