@@ -35,12 +35,17 @@ def spelled(data: bytes) -> str:
     return data.decode("latin-1").translate(_ALPHABET)
 
 
+def needs_pattern(text: str) -> bool:
+    """Whether the pieces of a text lie elsewhere than between its spaces."""
+    return _IRREGULAR.search(text) is not None
+
+
 def pieces(text: str) -> list[str]:
     """The text in pieces that a byte-level BPE tokenizer encodes independently of each other.
 
     Each piece but the first begins with a space, which is left out.
     """
-    if _IRREGULAR.search(text):
+    if needs_pattern(text):
         first, *rest = _BOUNDARY.split(text)
         return [first, *(x[1:] for x in rest)]
     return text.split(" ")
@@ -71,7 +76,8 @@ class PieceEncoder:
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self._encode_many, self._limit, self._cache = encode_many, limit, {}
 
-    def _encode_pieces(self, whole: list[str]) -> list[bytes]:
+    def encode_pieces(self, whole: list[str]) -> list[bytes]:
+        """The ids of pieces with their spaces, past the cache."""
         split = [_spelled_words(x) for x in whole]
         unique = list({w for words in split for w in words})
         ids = dict(zip(unique, self._encode_many(unique)))
@@ -84,7 +90,7 @@ class PieceEncoder:
             split = [pieces(x) for x in texts[at : at + 64]]
             firsts = [parts.pop(0) for parts in split]
             missing = [x for x in set().union(*split) if x not in cache]
-            ids = self._encode_pieces([*firsts, *(" " + x for x in missing)])
+            ids = self.encode_pieces([*firsts, *(" " + x for x in missing)])
             cache.update(zip(missing, ids[len(firsts) :]))
             out.extend(first + b"".join(map(cache.__getitem__, parts)) for first, parts in zip(ids, split))
             if len(cache) > self._limit:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.common import map_batches, per_worker, rows_one_by_one, shared_folder, short_batches
-from tidemark.llm.pretokens import PieceEncoder
+from tidemark.llm.wordtable import WordTable
 
 BLOCK_SCHEMA = (
     "shard int, block int, first_token long, dictionary_hash string, doc_ids array<long>, "
@@ -38,7 +38,7 @@ DICTIONARY_BYTES = 32_768
 BLOCK_BYTES = 4_000_000
 
 
-def _encoder(model: bytes) -> PieceEncoder:
+def _encoder(model: bytes) -> WordTable:
     """Encoder of a byte-level BPE tokenizer file, given as its JSON text."""
     parts = json.loads(model)
     split = parts["pre_tokenizer"] or {}
@@ -49,7 +49,7 @@ def _encoder(model: bytes) -> PieceEncoder:
     def encode_many(words: list[str]) -> list[bytes]:
         return [array.array("I", [t.id for t in bpe.tokenize(w)]).tobytes() for w in words]
 
-    return PieceEncoder(encode_many)
+    return WordTable(encode_many)
 
 
 def _ids(batch: pa.RecordBatch, model: bytes, end_id: int) -> list[bytes]:
