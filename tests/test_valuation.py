@@ -119,19 +119,30 @@ def test_price_surface_matches_direct_evaluation(spark, sf001):
     px, py, pr = c.lon.to_numpy() / sx, c.lat.to_numpy() / sy, c.rate.to_numpy()
     q = math.floor(0.1 * n)
     got = {(r.ix, r.iy): r.z for r in trends.price_surface(spark, sf001).collect()}
-    checked = 0
-    for (ix, iy), z in list(got.items())[::97]:
-        cx, cy = (-63.80 + 0.002 * ix) / sx, (44.45 + 0.002 * iy) / sy
+
+    def fitted(lon, lat):
+        cx, cy = lon / sx, lat / sy
         d = np.sqrt((px - cx) ** 2 + (py - cy) ** 2)
         h = np.sort(d)[q - 1]
         w = np.where(d / h < 1, (1 - (d / h) ** 3) ** 3, 0.0)
         u, v = (px - cx) / h, (py - cy) / h
         X = np.column_stack([np.ones(n), u, v, u * u, u * v, v * v])
         W = np.sqrt(w)
-        beta = np.linalg.lstsq(X * W[:, None], pr * W, rcond=None)[0]
-        assert z == pytest.approx(beta[0], rel=1e-6)
-        checked += 1
-    assert checked > 0
+        return np.linalg.lstsq(X * W[:, None], pr * W, rcond=None)[0][0]
+
+    some = list(got.items())[::97]
+    assert some
+    for (ix, iy), z in some:
+        assert z == pytest.approx(fitted(-63.80 + 0.002 * ix, 44.45 + 0.002 * iy), rel=1e-6)
+
+    knn = {(r.lat, r.lon): r.knn_rate for r in valuation.knn_rate(spark, sf001).collect()}
+    listings = trends.price_surface_at_addresses(spark, sf001).collect()
+    assert len(listings) > 100 and any(r.surface_rate for r in listings)
+    for r in listings[::9]:
+        assert r.knn_rate == pytest.approx(knn[r.lat, r.lon], rel=1e-9)
+        if r.surface_rate is not None:
+            assert r.surface_rate == pytest.approx(fitted(r.lon, r.lat), rel=1e-6)
+            assert r.difference == pytest.approx(r.surface_rate - r.knn_rate, abs=1e-6)
 
 
 def test_sale_price_predictions_match_a_local_fit(spark, sf001):

@@ -17,6 +17,7 @@ from tidemark import config
 from tidemark.functions.time import flow_of, week_start
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import latest_properties
+from tidemark.operators.warehouse import dense_number
 
 
 def _is_entry(c: Column) -> Column:
@@ -143,25 +144,70 @@ def weekly_flow_by_area(events: DataFrame) -> DataFrame:
     return _enter_exit(weekly_events(events), ["week", "loc_bin"])
 
 
-def time_on_market_boxes(events: DataFrame, since: _dt.datetime = _dt.datetime(2020, 4, 6)) -> DataFrame:
+MARKET_START = _dt.datetime(2020, 4, 6)
+
+
+def _timed(sales: DataFrame, since: _dt.datetime) -> DataFrame:
+    """Usual sales since ``since`` with their ``days`` from listing to sale, one at least."""
+    days = F.datediff(F.to_date("datetime"), F.col("list_date"))
+    usual = F.col("price").between(100000, 1000000) & F.col("list_date").isNotNull()
+    return sales.filter((F.col("datetime") >= F.lit(since)) & usual).withColumn("days", F.when(days < 1, F.lit(1)).otherwise(days))
+
+
+def sale_durations(events: DataFrame, since: _dt.datetime = MARKET_START) -> DataFrame:
+    """One row per sale with its days on the market and price; a listing number counts once at a time."""
+    one = keep_first(events, ["datetime", "mls_no"], ["update_id", "prop_id", "status", F.col("price").isNull(), "price"])
+    return _timed(one.filter(F.col("status") == "Sold"), since).select(
+        "datetime", "mls_no", "prop_id", "update_id", week_start(F.col("datetime")).alias("week"), "loc_bin", "list_date", "days", "price"
+    )
+
+
+def time_to_sale_by_area(events: DataFrame, since: _dt.datetime = MARKET_START) -> DataFrame:
+    """Exact quartiles of the days to a listing's first sale, per location bin and month of the sale."""
+    from tidemark.operators.quantiles import order_statistics
+
+    order = F.struct("datetime", "update_id", F.col("price").isNull(), "price")
+    row = F.struct("loc_bin", "datetime", "price", "list_date")
+    first = events.filter(F.col("status") == "Sold").groupBy("prop_id").agg(F.min_by(row, order).alias("r")).select("r.*")
+    rows = _timed(first, since).select("loc_bin", F.trunc(F.to_date("datetime"), "month").alias("month"), "days")
+    shares = {"q1_days": 0.25, "median_days": 0.5, "q3_days": 0.75}
+
+    def around(n: Column) -> list[Column]:
+        return [end((n - 1) * share) + 1 for share in shares.values() for end in (F.floor, F.ceil)]
+
+    found = order_statistics(rows, ["loc_bin", "month"], "days", around)
+    quartiles = []
+    for k, (name, share) in enumerate(shares.items()):
+        low, high, place = F.col("values")[2 * k], F.col("values")[2 * k + 1], (F.col("n") - 1) * share
+        quartiles.append((low + (high - low) * (place - F.floor(place))).alias(name))
+    return found.select("loc_bin", "month", "n", *quartiles)
+
+
+def listing_price_history(events: DataFrame) -> DataFrame:
+    """Each parcel's events in order, with the change so far from its first asking price.
+
+    Relistings continue the sequence. Events are numbered over all parcels at once and each parcel's
+    first number is subtracted, so no task orders a whole parcel.
+    """
+    rows = events.filter(F.col("pid").isNotNull()).select("pid", "prop_id", "update_id", "datetime", "status", "price")
+    numbered = dense_number(rows, [F.col(c).asc_nulls_last() for c in ("pid", "datetime", "update_id", "prop_id", "status", "price")])
+    asked = F.when((F.col("status") == "For Sale") & F.col("price").isNotNull(), F.struct("_n", "price"))
+    parcels = numbered.groupBy("pid").agg(F.min("_n").alias("_first"), F.min(asked).alias("_asked"))
+    ask = F.col("_asked.price").cast("double")
+    change = F.when(F.col("_n") >= F.col("_asked._n"), F.try_divide(F.col("price") - ask, ask))
+    return numbered.join(parcels, "pid").select(
+        "pid", (F.col("_n") - F.col("_first") + 1).alias("step"), "prop_id", "update_id", "datetime", "status", "price", change.alias("change")
+    )
+
+
+def time_on_market_boxes(events: DataFrame, since: _dt.datetime = MARKET_START) -> DataFrame:
     """Weekly box statistics of days from listing to sale, taken on a log scale.
 
     The quartiles are exact (linear interpolation); they are computed per week from an
     aggregate whose memory grows with the distinct day counts, not with the rows, and
     are joined back to find the whiskers.
     """
-    one = keep_first(events, ["datetime", "mls_no"], ["update_id", "prop_id"])
-    sold = one.filter(
-        (F.col("status") == "Sold")
-        & (F.col("datetime") >= F.lit(since))
-        & F.col("price").between(100000, 1000000)
-        & F.col("list_date").isNotNull()
-    )
-    days = F.datediff(F.to_date("datetime"), F.col("list_date"))
-    v = sold.select(
-        week_start(F.col("datetime")).alias("week"),
-        F.log10(F.when(days < 1, F.lit(1)).otherwise(days).cast("double")).alias("v"),
-    )
+    v = sale_durations(events, since).select("week", F.log10(F.col("days").cast("double")).alias("v"))
     stats = v.groupBy("week").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("v", [0.25, 0.5, 0.75]).alias("q"),

@@ -92,6 +92,21 @@ def time_on_market_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.time_on_market_boxes(load_events(spark, data_dir))
 
 
+def sale_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sale with its days to sale and price: the points behind the weekly boxes."""
+    return M.sale_durations(load_events(spark, data_dir))
+
+
+def time_to_sale_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the days from list date to first sale per location bin and month."""
+    return M.time_to_sale_by_area(load_events(spark, data_dir))
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's sequence of status and price events, with the change from its first asking price."""
+    return M.listing_price_history(load_events(spark, data_dir))
+
+
 def price_area_fit(spark: SparkSession, data_dir: str, since: _dt.date | None = None) -> DataFrame:
     """Least-squares line of price on main living area per location bin and property type."""
     return M.price_area_fit(load_events(spark, data_dir), since)
