@@ -41,12 +41,23 @@ def text_part(text: Column) -> Column:
     return F.array(part).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """The text of one part: itself, escaped, or a placeholder; a part of unknown type is a document."""
+def _placeholder(part: Column) -> Column:
+    """What stands for a part that isn't text; one of unknown type is a document."""
     kind = F.when(part["type"].isin(*TOKENS_PER_UNIT), part["type"]).otherwise("document")
-    return F.when(part["type"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), kind, F.lit("|>"))
-    )
+    return F.concat(F.lit("<|"), kind, F.lit("|>"))
+
+
+def _content(parts: Column) -> Column:
+    """All parts in a row. Neighbouring texts are escaped as one, as a control string could be split over them."""
+
+    def add(seen: Column, part: Column) -> Column:
+        is_text = F.coalesce(part["type"] == "text", F.lit(False))
+        done = F.when(is_text, seen["done"]).otherwise(F.concat(seen["done"], escaped(seen["text"]), _placeholder(part)))
+        text = F.when(is_text, F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).otherwise("")
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, add, lambda seen: F.concat(seen["done"], escaped(seen["text"])))
 
 
 def _attachments(parts: Column) -> Column:
@@ -74,7 +85,7 @@ def format_conversations(messages: DataFrame, learn_from: str = "assistant") ->
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     head = F.concat(F.lit(START), F.replace(escaped(role), F.lit("\n"), F.lit(ROLE_LINE)), F.lit("\n"))
-    content = F.array_join(F.transform("parts", _visit), "")
+    content = F.coalesce(_content(F.col("parts")), F.lit(""))
     turns = messages.select(
         "conv_id",
         F.struct(

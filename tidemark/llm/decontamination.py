@@ -211,6 +211,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "passages")
     pairs = staged(item_windows(benchmark), "windows")
     blocks = max(1, -(-pairs.count() // BLOCK_WINDOWS))
     name, texts = free_name(docs, name), docs.select(F.col("text").cast("string").alias("text"))
+    steps = [free_name(docs, f"{name}{block}") for block in range(blocks)]
     out = docs
     for block in range(blocks):
         mine = pairs.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
@@ -219,12 +220,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "passages")
         sent = docs.sparkSession.sparkContext.broadcast((windows, index))
 
         def run(batch: pa.RecordBatch, sent=sent, block=block) -> list[dict]:
-            before = batch.column(f"{name}{block - 1}").to_pylist() if block else None
+            before = batch.column(steps[block - 1]).to_pylist() if block else None
             return _found(*sent.value, utf8(batch.column("text").cast(pa.string())), before)
 
-        out = with_batch_column(out, f"{name}{block}", run, FOUND)
-        out = out.drop(f"{name}{block - 1}") if block else out
-    return out.withColumnRenamed(f"{name}{blocks - 1}", name), name
+        out = with_batch_column(out, steps[block], run, FOUND)
+        out = out.drop(steps[block - 1]) if block else out
+    return out.withColumnRenamed(steps[-1], name), name
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

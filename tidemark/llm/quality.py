@@ -81,18 +81,18 @@ def with_measures(docs: DataFrame, name: str = "quality") -> tuple[DataFrame, st
     A null text is empty: all its measures are 0. All rows and columns stay.
     """
     name = free_name(docs, name)
-    parts = f"{name}_parts"
+    parts, windows_name, lines_name = (free_name(docs, f"{name}_{part}") for part in ("parts", "windows", "lines"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    out = docs.withColumn(parts, _words(text)).withColumn(f"{parts}_windows", _windows(F.col(parts)))
+    out = docs.withColumn(parts, _words(text)).withColumn(windows_name, _windows(F.col(parts)))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
-    out = out.withColumn(f"{parts}_lines", lines)
-    words, lines = F.col(parts), F.col(f"{parts}_lines")
+    out = out.withColumn(lines_name, lines)
+    words, lines = F.col(parts), F.col(lines_name)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.translate(text, SPACES, "")),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(F.col(f"{parts}_windows")),
+        "n_repeat_words": _repeated_words(F.col(windows_name)),
         "n_lines": F.size(lines),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
     }
@@ -106,7 +106,7 @@ def with_measures(docs: DataFrame, name: str = "quality") -> tuple[DataFrame, st
         "repeat_ratio": _ratio(m["n_repeat_words"], m["n_words"]),
     }
     full = F.struct(*[m[k].alias(k) for k in counts], *[c.alias(k) for k, c in ratios.items()])
-    return out.withColumn(name, full).drop(parts, f"{parts}_windows", f"{parts}_lines"), name
+    return out.withColumn(name, full).drop(parts, windows_name, lines_name), name
 
 
 def passes(measures: Column, rules: tuple[Rule, ...]) -> Column:
