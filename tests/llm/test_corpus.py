@@ -114,6 +114,19 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len({g for _, g in brute_groups(texts)})
 
 
+def test_texts_without_an_id_of_their_own_are_not_lost(spark):
+    long, short, other = (sentence(seed, n) for seed, n in ((1, 90), (2, 60), (3, 60)))
+    rows = [(1, long), (2, long), (2, short), (2, short), (3, short), (4, other), (None, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted(((r.doc_id, r.kept) for r in groups), key=str) == sorted(
+        [(1, True), (2, False), (3, False), (4, True), (None, True), (None, True)], key=str
+    )
+    kept = [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert {t for _, t in kept} == {t for _, t in rows}
+    assert sorted(kept, key=str) == sorted([(1, long), (2, long), (2, short), (4, other), (None, other), (None, None)], key=str)
+
+
 def test_one_of_several_nodes_with_equal_members_is_compared(spark):
     rows = [(5, 1), (5, 2), (3, 2), (3, 1), (7, 1), (7, 2), (7, 3), (9, 4), (9, 5)]
     left = near_duplicates.without_equal_nodes(spark.createDataFrame(rows, "node long, id long"))
@@ -147,6 +160,55 @@ def test_cards_of_single_digits_and_order_of_spans(spark):
     assert [r.text for r in pii.without_personal_data(frame(spark, texts)).orderBy("doc_id").collect()] == ["pay [CARD] now", "[EMAIL]"]
 
 
+BASE_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def base_spans(text):
+    """Spans of the four plain kinds by Python's own patterns and checks."""
+
+    def valid(kind, match):
+        digits = [int(c) for c in match if c in "0123456789"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in match.split("."))
+        if kind == "card":
+            doubled = sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+            return 12 <= len(digits) <= 19 and (doubled + sum(digits[::-2])) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    found = [(m.start(), rank, m.end()) for rank, (kind, pattern) in enumerate(BASE_PATTERNS.items())
+             for m in re.finditer(pattern, text) if valid(kind, m[0])]
+    return sorted(found)
+
+
+def brute_masked(text, spans):
+    out, at = "", 0
+    for start, end, kind in spans:
+        if start >= at:
+            out += text[at:start] + f"[{kind.upper()}]"
+        at = max(at, end)
+    return out + text[at:]
+
+
+def test_personal_data_equals_plain_patterns_in_texts_of_any_length(spark):
+    # Made-up addresses and numbers, in texts of a few and of hundreds of thousands of characters.
+    rng = random.Random(11)
+    parts = ["a.b@c.org", "x@y.z", "@", "10.0.0.1", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111", "+49 (30) 123-4567", "+",
+             "7", ".", "-", " ", "é日本", "call ", "ip\n", "word", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300)]
+    texts += ["".join(rng.choices(parts, k=30000)), "a@b.co " * 20000, "1" * 200000 + ".", "5.5." * 30000, "+1 " * 30000]
+    found, name = pii.with_spans(frame(spark, texts))
+    every = [[(s.start, s.rank, s.end, s.kind) for s in r[name]] for r in found.orderBy("doc_id").collect()]
+    masked = [r.text for r in pii.without_personal_data(frame(spark, texts)).orderBy("doc_id").collect()]
+    for text, spans, hidden in zip(texts, every, masked):
+        assert [s[:3] for s in spans if s[3] in BASE_PATTERNS] == base_spans(text), text[:200]
+        assert hidden == brute_masked(text, [(a, b, kind) for a, _, b, kind in spans]), text[:200]
+
+
 def test_shards_are_even_and_rebalancing_moves_few_slots(spark):
     sizes = {s: 100 + s % 7 for s in range(800)}
     four = sharding.rebalanced({}, sizes, 4)

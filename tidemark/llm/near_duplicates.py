@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import map_batches, rows_one_by_one, staged, utf8
+from tidemark.llm.common import free_name, map_batches, rows_one_by_one, staged, utf8
 from tidemark.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -257,15 +257,18 @@ def _links_across(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """doc_id, n_shingles, component_id (smallest doc_id of the group) and kept (whether that is the document).
+    """doc_id, n_shingles, component_id (smallest doc_id of the group), kept (whether that is the document), n_sets.
 
     ``docs`` needs doc_id and text. Documents without words are alone. Rows without a doc_id can't be
-    linked and are kept, with no component. Rows that share a doc_id count as one document with the text
-    that has the most shingles, and give one row.
+    linked: each gives a row that is kept, with no component. Rows that share a doc_id give one row,
+    that of the text with the most shingles; ``n_sets`` is 2 if their shingles differ, else 1.
     """
-    made = staged(sketches(docs.filter("doc_id is not null")), "sketches")
+    every = staged(sketches(docs), "sketches")
+    made = every.filter("doc_id is not null")
     one = F.max_by(F.struct("n_shingles", "set_hash"), F.struct("n_shingles", "set_hash"))
-    owners = made.groupBy("doc_id").agg(one.alias("s")).select("doc_id", "s.n_shingles", "s.set_hash")
+    digest = F.coalesce("set_hash", F.lit(b""))
+    owners = made.groupBy("doc_id").agg(one.alias("s"), F.when(F.min(digest) == F.max(digest), 1).otherwise(2).alias("n_sets"))
+    owners = owners.select("doc_id", "s.n_shingles", "s.set_hash", "n_sets")
     classes = made.filter("n_shingles > 0").groupBy("set_hash").agg(
         F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("bits").alias("bits")
     )
@@ -300,19 +303,26 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
         "set_hash", F.coalesce("component", "id").alias("component")
     )
     component = F.coalesce("component", "doc_id")
-    return owners.join(labels, "set_hash", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    grouped = owners.join(labels, "set_hash", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "n_sets"
     )
+    unnamed = every.filter("doc_id is null").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), F.lit(1).alias("n_sets")
+    )
+    return grouped.unionByName(unnamed)
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One document of each group, the one with the smallest id, with the columns as they were.
 
-    Rows that share a doc_id count as one document and leave one row; rows without one all stay.
+    No text is lost for its id: rows without a doc_id all stay, and of rows that share one, every
+    different text stays.
     """
-    gone = near_duplicate_groups(docs, threshold).filter("not kept").select(F.col("doc_id"))
+    gone = near_duplicate_groups(docs, threshold).filter("not kept and n_sets = 1").select("doc_id")
     left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.filter("doc_id is null"))
+    digest = free_name(docs, "digest")
+    named = left.filter("doc_id is not null").withColumn(digest, F.md5(F.col("text").cast("binary")))
+    return named.dropDuplicates(["doc_id", digest]).select(docs.columns).unionByName(left.filter("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ points, the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +34,11 @@ class Kind:
 
 
 # The patterns of card and IBAN match whole runs of digits (and letters) of a valid length only, so
-# a longer run gives no match inside it. An address may begin where the one before it ended.
+# a longer run gives no match inside it. An address may begin where the one before it ended. No
+# pattern starts again inside a run of digits or of an address, so its time grows with the text only.
 KINDS = (
     Kind("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write"),
-    Kind("ip", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", ".", 0.6, "ip|address|host|server"),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", 0.6, "ip|address|host|server"),
     Kind(
         "card",
         r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}(?![\x20-]?[0-9])",
@@ -50,6 +52,11 @@ KINDS = (
 )
 BASE = ("email", "ip", "card", "phone")
 CONTEXT = 40
+# No match of any kind is shorter, so this many matches before a place fill its context.
+NEAR = CONTEXT // 4
+# Items or characters handled together, which keeps long texts with many matches fast.
+BLOCK = 256
+PIECE = 4096
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
@@ -91,33 +98,64 @@ def _valid(kind: Kind, match: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(values: Column) -> Column:
+    """The sum of each integer of an array and all before it.
+
+    A sum needs a copy of those before it, so sums are made in blocks that are then shifted.
+    """
+
+    def sums(block: Column) -> Column:
+        start = F.array().cast("array<int>")
+        return F.aggregate(block, start, lambda acc, v: F.concat(acc, F.array(v + F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)))))
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+    blocks = F.transform(firsts, lambda i: sums(F.slice(values, i, F.lit(BLOCK))))
+
+    def shifted(made: Column) -> Column:
+        ends = sums(F.transform(made, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0))))
+        return _let(ends, lambda end: F.flatten(F.transform(made, lambda block, k: _let(
+            F.when(k == 0, 0).otherwise(F.get(end, k - 1)), lambda before: F.transform(block, lambda v: v + before)
+        ))))
+
+    return _let(blocks, shifted)
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """The confirmed spans of one kind: matches lie between the parts that splitting at them leaves."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPAN).alias("found"))
-
-    def step(acc: Column, pair: Column) -> Column:
-        part, match = pair["part"], pair["match"]
-        begin = acc["at"] + F.length(part)
-        near = F.right(F.concat(acc["before"], part), F.lit(CONTEXT))
-        score = F.lit(kind.score) + F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
-        span = F.struct(
-            begin.alias("start"),
+    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("part"), matches.alias("match"))
+
+    def whole(pair: Column) -> Column:
+        return F.concat(pair["part"], F.coalesce(pair["match"], F.lit("")))
+
+    def span(pair: Column, i: Column, ends: Column, tails: Column) -> Column:
+        before = F.array_join(F.slice(tails, F.greatest(i - NEAR, F.lit(0)) + 1, F.least(i, F.lit(NEAR))), "")
+        near = F.lower(F.right(F.concat(before, pair["part"]), F.lit(CONTEXT)))
+        score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
+        end = F.get(ends, i)
+        made = F.struct(
+            (end - F.length(pair["match"])).alias("start"),
             F.lit(rank).alias("rank"),
-            (begin + F.length(match)).alias("end"),
+            end.alias("end"),
             F.lit(kind.name).alias("kind"),
             F.least(score, F.lit(1.0)).alias("score"),
         )
-        good = match.isNotNull() & _valid(kind, match) & (score >= kind.least)
-        return F.struct(
-            (begin + F.coalesce(F.length(match), F.lit(0))).alias("at"),
-            F.right(F.concat(near, F.coalesce(match, F.lit(""))), F.lit(CONTEXT)).alias("before"),
-            F.when(good, F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found"),
-        )
+        return F.when(pair["match"].isNotNull() & _valid(kind, pair["match"]) & (score >= kind.least), made)
 
-    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("part"), matches.alias("match"))
-    found = F.aggregate(pairs, start, step, lambda acc: acc["found"])
-    return F.when(text.contains(kind.needs) & text.rlike(kind.pattern), found).otherwise(F.array().cast(SPAN))
+    def spans(pairs: Column) -> Column:
+        ends = _running_sums(F.transform(pairs, lambda p: F.length(whole(p))))
+        tails = F.transform(pairs, lambda p: F.right(whole(p), F.lit(CONTEXT)))
+        made = _let(F.struct(ends.alias("ends"), tails.alias("tails")), lambda known: F.transform(
+            pairs, lambda p, i: span(p, i, known["ends"], known["tails"])
+        ))
+        return F.filter(made, lambda s: s.isNotNull())
+
+    return F.when(text.contains(kind.needs) & text.rlike(kind.pattern), _let(pairs, spans)).otherwise(F.array().cast(SPAN))
 
 
 def with_spans(docs: DataFrame, name: str = "pii") -> tuple[DataFrame, str]:
@@ -132,23 +170,32 @@ def with_spans(docs: DataFrame, name: str = "pii") -> tuple[DataFrame, str]:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; spans that overlap become one."""
-
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(fresh, F.concat(acc["out"], F.array(gap, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))))
-            .otherwise(acc["out"])
-            .alias("out"),
+    """The text with each span replaced by its kind in brackets; spans that overlap become one.
+
+    ``spans`` ascend by start. The text is masked in pieces of ``PIECE`` characters: what ended before
+    a piece doesn't matter to it, and a span that reaches into it covers its beginning.
+    """
+
+    def piece(part: Column, k: Column) -> Column:
+        first = k * PIECE
+        reached = F.array_max(F.transform(F.filter(spans, lambda s: s["start"] < first), lambda s: s["end"]))
+
+        def step(acc: Column, s: Column) -> Column:
+            gap = F.substring(part, acc["at"] - first + 1, s["start"] - acc["at"])
+            label = F.concat(acc["out"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.struct(
+                F.greatest(acc["at"], s["end"]).alias("at"),
+                F.when(s["start"] >= acc["at"], label).otherwise(acc["out"]).alias("out"),
+            )
+
+        start = F.struct(F.greatest(first, F.coalesce(reached, first)).alias("at"), F.lit("").alias("out"))
+        here = F.filter(spans, lambda s: (s["start"] >= first) & (s["start"] < first + PIECE))
+        return F.aggregate(
+            here, start, step, lambda acc: F.concat(acc["out"], F.substring(part, acc["at"] - first + 1, F.lit(PIECE)))
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = F.aggregate(
-        spans, start, step, lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(pieces, piece), "")).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
