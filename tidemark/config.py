@@ -11,6 +11,8 @@ import datetime as _dt
 # Default report time: the clock value the published report was built for.
 DEFAULT_AS_OF = _dt.datetime(2020, 9, 7, 12, 0, 0)
 DEFAULT_DAY = _dt.date(2020, 9, 7)
+# First day on which listings were collected.
+COLLECTION_START = _dt.date(2020, 4, 6)
 
 # Inventory flow of a status: a new listing enters the market, these five leave it.
 ENTRY_STATUSES = ["For Sale"]
@@ -83,6 +85,8 @@ BATCH_FILE_PATTERN = r"^listings_[0-9]+\.csv$"
 # Scale of the median absolute deviation that makes it estimate a normal deviation.
 MAD_SCALE = 1.4826
 
+EARTH_RADIUS_KM = 6371.0
+
 # Labels of the labelled fields of a raw record, and the column each one fills.
 # A field belongs to the label that occurs leftmost in it; the last field of a label wins.
 MONEY_LABELS = {"Price": "price", "Assessment": "assessment", "Condo Fee": "condo_fee"}

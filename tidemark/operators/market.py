@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark import config
 from tidemark.functions.time import flow_of, week_start
 from tidemark.operators.dedup import keep_first
-from tidemark.operators.history import latest_properties
+from tidemark.operators.history import in_region, latest_properties
 from tidemark.operators.warehouse import dense_number
 
 
@@ -485,3 +485,65 @@ def daypart_labels(updates: DataFrame) -> DataFrame:
     from tidemark.functions.time import daypart_label
 
     return updates.select("datetime").distinct().select("datetime", daypart_label(F.col("datetime")).alias("label"))
+
+
+def daily_changes_digest(updates: DataFrame, properties: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Halifax-area listings that are new or whose status or price changed since the start of the day before ``as_of``.
+
+    Status and price are each the latest known one, now and before that time, so a change that was
+    undone since isn't one. The log is reduced to one row per listing before the join.
+    """
+    since = _dt.datetime.combine(as_of.date() - _dt.timedelta(days=1), _dt.time())
+    before = F.col("datetime") < F.lit(since)
+
+    def latest(column: str, rows: Column) -> Column:
+        value = F.when(rows & F.col(column).isNotNull(), F.struct("datetime", "update_id", column))
+        return F.max(value)[column]
+
+    seen = updates.filter(F.col("prop_id").isNotNull() & (F.col("datetime") <= F.lit(as_of)))
+    state = seen.groupBy("prop_id").agg(
+        (F.count_if(before) == 0).alias("is_new"),
+        latest("status", before).alias("old_status"),
+        latest("status", F.lit(True)).alias("status"),
+        latest("price", before).alias("old_price"),
+        latest("price", F.lit(True)).alias("price"),
+    )
+    same = F.col("status").eqNullSafe(F.col("old_status")) & F.col("price").eqNullSafe(F.col("old_price"))
+    listings = latest_properties(properties, ["loc_bin", "address", "url"]).select("prop_id", "loc_bin", "address", "url")
+    old = F.nullif(F.col("old_price").cast("double"), F.lit(0.0))
+    return in_region(state.filter(F.col("is_new") | ~same).join(listings, "prop_id")).select(
+        "prop_id", "is_new", "address", "url", "old_status", "status", "old_price", "price",
+        F.try_divide(F.col("price") - F.col("old_price"), old).alias("price_change"),
+    )
+
+
+def unsold_share_by_days(
+    updates: DataFrame, properties: DataFrame, since: _dt.date = config.COLLECTION_START
+) -> DataFrame:
+    """Chance that a listing is still unsold after a number of days, per location bin.
+
+    Listings that never sold count for as long as they were watched: until they left the market, or
+    until the log ends. ``since`` leaves out listings from before the log began, as their earlier
+    sales were never seen.
+    """
+    last_day = updates.agg(F.max(F.to_date("datetime"))).first()[0]
+    rows = updates.filter(F.col("prop_id").isNotNull() & F.col("status").isNotNull())
+    ends = rows.groupBy("prop_id").agg(
+        F.min(F.when(F.col("status") == "Sold", F.to_date("datetime"))).alias("sale"),
+        F.max(F.struct("datetime", "update_id", "status")).alias("last"),
+    )
+    listed = latest_properties(properties, ["loc_bin", "type", "list_date"]).filter(F.col("list_date") >= F.lit(since))
+    listed = in_region(listed).filter(F.col("type").isNotNull()).select("prop_id", "loc_bin", "list_date")
+    left = F.when(F.col("last.status").isin("For Sale", "Pending"), F.lit(last_day)).otherwise(F.to_date("last.datetime"))
+    days = F.greatest(F.datediff(F.coalesce("sale", left), "list_date"), F.lit(1))
+    counts = ends.join(listed, "prop_id").groupBy("loc_bin", days.alias("days")).agg(
+        F.count("*").alias("n"), F.count("sale").alias("sold")
+    )
+    # One row per location bin and day count is left, so these running sums are short.
+    by_days = Window.partitionBy("loc_bin").orderBy("days")
+    at_risk = F.sum("n").over(Window.partitionBy("loc_bin").orderBy(F.col("days").desc()))
+    sales = counts.withColumn("at_risk", at_risk).filter("sold > 0")
+    # If all that are left sell at once, the share is 0, and no later row follows.
+    stay = F.when(F.col("sold") < F.col("at_risk"), F.log1p(-F.col("sold") / F.col("at_risk")))
+    share = F.when(F.col("sold") == F.col("at_risk"), 0.0).otherwise(F.exp(F.sum(stay).over(by_days)))
+    return sales.select("loc_bin", "days", "at_risk", "sold", share.alias("unsold_share"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tidemark.operators.linear import LinearFit, complete_rows, fit_ols, indicat
 from tidemark.operators.market import _rate, blended_sqft
 from tidemark.operators.neighbours import neighbour_candidates
 from tidemark.operators.quantiles import exact_median
+from tidemark.operators.warehouse import dense_number
 
 COHORT_COLUMNS = [
     "update_id", "pid", "status", "price", "sqft", "rate", "postal_first", "loc_bin", "model_loc", "lat", "lon",
@@ -242,41 +244,48 @@ def value_scores(predicted: DataFrame) -> DataFrame:
 SCORED_COLUMNS = ["update_id", "pid", "address", "datetime", "list_date", "price", "pred", "xsv_z"]
 
 
-def latest_in_area(scored: DataFrame, n: int = 15) -> DataFrame:
+def latest_in_area(scored: DataFrame, n: int = 15, columns: Sequence[str] = SCORED_COLUMNS) -> DataFrame:
     """The ``n`` most recently scraped scored listings on the peninsula."""
     return (
         scored.filter(F.col("peninsula").isNotNull())
         .orderBy(F.col("datetime").desc(), F.col("update_id"))
         .limit(n)
-        .select(*SCORED_COLUMNS)
+        .select(*columns)
     )
 
 
-def _recent_extreme(scored: DataFrame, as_of: _dt.datetime, n: int, lowest: bool) -> DataFrame:
+def _recent_extreme(scored: DataFrame, as_of: _dt.datetime, n: int, lowest: bool, columns: Sequence[str]) -> DataFrame:
     since = as_of.date() - _dt.timedelta(days=14)
     z = F.col("xsv_z").asc_nulls_last() if lowest else F.col("xsv_z").desc_nulls_last()
     top = scored.filter(F.col("list_date") > F.lit(since)).orderBy(z, F.col("update_id")).limit(n)
     # At most n rows: one per parcel, the best ranked.
     order = F.struct(F.coalesce(F.col("xsv_z") * (1 if lowest else -1), F.lit(float("inf"))), F.col("update_id"))
-    return top.groupBy("pid").agg(F.min_by(F.struct(*SCORED_COLUMNS), order).alias("r")).select("r.*")
+    return top.groupBy("pid").agg(F.min_by(F.struct(*columns), order).alias("r")).select("r.*")
 
 
-def most_overpriced(scored: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, n: int = 15) -> DataFrame:
+def most_overpriced(
+    scored: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, n: int = 15, columns: Sequence[str] = SCORED_COLUMNS
+) -> DataFrame:
     """Recently listed homes asking most above the model (lowest scores)."""
-    return _recent_extreme(scored, as_of, n, lowest=True)
+    return _recent_extreme(scored, as_of, n, lowest=True, columns=columns)
 
 
-def most_underpriced(scored: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, n: int = 15) -> DataFrame:
+def most_underpriced(
+    scored: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF, n: int = 15, columns: Sequence[str] = SCORED_COLUMNS
+) -> DataFrame:
     """Recently listed homes asking most below the model (highest scores)."""
-    return _recent_extreme(scored, as_of, n, lowest=False)
+    return _recent_extreme(scored, as_of, n, lowest=False, columns=columns)
 
 
-def search_street(scored: DataFrame, pattern: str = "Alder") -> DataFrame:
+STREET_COLUMNS = ["update_id", "pid", "address", "datetime", "price", "pred", "xsv_z"]
+
+
+def search_street(scored: DataFrame, pattern: str = "Alder", columns: Sequence[str] = STREET_COLUMNS) -> DataFrame:
     """Scored listings whose address matches ``pattern`` (case-sensitive), newest first."""
     return (
         scored.filter(F.col("address").rlike(pattern))
         .orderBy(F.col("datetime").desc(), F.col("update_id"))
-        .select("update_id", "pid", "address", "datetime", "price", "pred", "xsv_z")
+        .select(*columns)
     )
 
 
@@ -287,11 +296,40 @@ def listing_table(scored: DataFrame) -> DataFrame:
                       "pred", "price", "sqft_mla", "xsv_z"),
         ["pid"], ["datetime", "update_id"],
     )
+    return first.select("pid", "list_date", *_display_columns())
+
+
+def _display_columns() -> list[Column]:
     street = F.split(F.col("address"), ", ", 2).getItem(0)
     display = F.when(F.col("unit").isNotNull(), F.concat(F.col("unit"), F.lit("-"), street)).otherwise(street)
-    return first.select(
-        "pid", "list_date", display.alias("street_display"),
+    return [
+        display.alias("street_display"),
         F.coalesce("peninsula", "city").alias("area"),
-        "pred", "price", "sqft_mla",
+        F.col("pred"), F.col("price"), F.col("sqft_mla"),
         F.bround(F.col("xsv_z") * 100, 0).cast("long").alias("score"),
-    )
+    ]
+
+
+def linked_listing_tables(scored: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """The four ranked tables in one relation, a row per section and position, with the link to each listing's page.
+
+    A parcel stands once in a section, at its first place. ``scored`` must carry ``url``.
+    """
+    every = scored.columns
+    newest, z = -F.unix_micros("datetime").cast("double"), F.col("xsv_z")
+    sections = [
+        ("peninsula", latest_in_area(scored, columns=every), newest),
+        ("lowest scores", most_overpriced(scored, as_of, columns=every), z),
+        ("highest scores", most_underpriced(scored, as_of, columns=every), -z),
+        ("street", search_street(scored, columns=every), newest),
+    ]
+    tables = [
+        rows.select("*", F.lit(name).alias("section"), F.coalesce(rank, F.lit(float("inf"))).alias("_rank")) for name, rows, rank in sections
+    ]
+    rows = keep_first(reduce(DataFrame.unionByName, tables), ["section", "pid"], ["_rank", "update_id"])
+    numbered = dense_number(rows, [F.col(c) for c in ("section", "_rank", "update_id", "pid")])
+    firsts = numbered.groupBy("section").agg(F.min("_n").alias("_first"))
+    return numbered.join(F.broadcast(firsts), "section").select(
+        "section", (F.col("_n") - F.col("_first") + 1).cast("int").alias("position"), "pid",
+        F.to_date("datetime").alias("scrape_date"), "url", *_display_columns(),
+    ).select("section", "position", "pid", "scrape_date", "street_display", "url", "area", "pred", "price", "sqft_mla", "score")

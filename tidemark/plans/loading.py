@@ -139,3 +139,15 @@ def extract_listing_pages(
 def crawl_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing links, their count and the next-page flag of each stored search-result page."""
     return PG.crawl_index_pages(_t(spark, data_dir).index_pages)
+
+
+def locate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map location of every stored address, from its geocode or else its postal code."""
+    t = _t(spark, data_dir)
+    return G.locate_properties(t.property_records, t.geocodes, t.postal_codes)
+
+
+def scrape_coverage_by_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved search and day: listings shown, loaded, failed and missing."""
+    t = _t(spark, data_dir)
+    return C.search_coverage(PG.crawl_index_pages(t.index_pages), P.parse_observations(t.scrape_lines), t.fetch_failures)

@@ -195,3 +195,15 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_days_on_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of days on market of sales per location and type."""
     return Q.approx_days_on_market_quantiles(load_events(spark, data_dir))
+
+
+def daily_changes_digest(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Listings that are new, repriced, sold, withdrawn or back on sale since the day before ``as_of``."""
+    t = Tables(prepare(spark), data_dir)
+    return M.daily_changes_digest(t.listing_updates, t.property_records, as_of)
+
+
+def unsold_share_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a listing is still unsold after a number of days, per location bin."""
+    t = Tables(prepare(spark), data_dir)
+    return M.unsold_share_by_days(t.listing_updates, t.property_records)

@@ -11,6 +11,7 @@ from tidemark import config
 from tidemark.operators import backtest as B
 from tidemark.operators import comparables as C
 from tidemark.operators import valuation as V
+from tidemark.operators.price_index import sale_price_index as sale_index
 from tidemark.plans.report import load_history
 
 
@@ -113,3 +114,14 @@ def comparable_sales(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
 def backtest_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the valuation on each month's sales when it knows earlier sales only."""
     return B.backtest_valuation(cohort(spark, data_dir, True))
+
+
+def linked_listing_tables(spark: SparkSession, data_dir: str, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """The report's four ranked tables of active listings in one relation, with links to their pages."""
+    rows = V.valuation_cohort(load_history(spark, data_dir, more=["url"]), ["url"]).checkpoint()
+    return V.linked_listing_tables(V.value_scores(V.predict_sale_price(rows)), as_of)
+
+
+def sale_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index of sale prices, adjusted for which homes were sold."""
+    return sale_index(cohort(spark, data_dir, True))
