@@ -36,7 +36,7 @@ def test_every_place_gets_its_nearest_points_and_few_are_sent(spark, points):
     assert got["sent"].sum() < 25 * len(xy)
 
 
-@pytest.mark.parametrize("step", ["surface"])
+@pytest.mark.parametrize("step", ["rates", "surface"])
 def test_no_step_joins_places_with_their_nearest_points(points, step):
     rows = points.select(
         "lat", "lon", F.monotonically_increasing_id().alias("update_id"), F.lit("Sold").alias("status"), (200 + F.col("lat") * 50).alias("rate")
