@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.linear import solve_normal
-from tidemark.operators.neighbours import neighbour_candidates
+from tidemark.operators.nearby import Plane
 from tidemark.operators.quantiles import grouped_median
-from tidemark.operators.valuation import KNN_SHARE, nearest_rate, price_design
+from tidemark.operators.valuation import KNN_SHARE, nearest_rates, placed_sales, price_design
 
 #: A row is priced if it satisfies the known sales' own dependencies to this relative precision.
 DETERMINED = 1e-7
+#: What the model reads of a sale, which is repeated for each later month.
+USED = [
+    "update_id", "datetime", "status", "price", "sqft", "rate", "lat", "lon", "postal_first", "model_loc", "style", "garage",
+    "bathrooms", "building_age", "waterfront",
+]
 FIT_SCHEMA = (
     "run date, intercept double, slopes array<double>, styles array<string>, "
     "dependencies array<struct<slopes: array<double>, value: double>>"
@@ -42,20 +47,19 @@ def _with_rates(runs: DataFrame) -> DataFrame:
 
     def scale(c: str) -> Column:
         found = F.stddev_samp(F.when(rated & placed, F.col(c)))
-        return F.coalesce(F.nullif(found, F.lit(0.0)), F.lit(1.0)).alias(f"_{c}")
+        return F.coalesce(F.nullif(found, F.lit(0.0)), F.lit(1.0)).alias(c)
 
     # One row for each month of the history.
-    stats = F.broadcast(runs.groupBy("run").agg(
-        F.greatest(F.floor(KNN_SHARE * F.count_if("known")), F.lit(1)).cast("int").alias("k"), scale("lat"), scale("lon")
-    ))
-    plane = [(F.col("lat") / F.col("_lat")).alias("x"), (F.col("lon") / F.col("_lon")).alias("y")]
-    spot = Window.partitionBy("run", "lat", "lon").orderBy("update_id")
-    points = runs.filter(rated & placed).join(stats, "run").withColumn("_r", F.row_number().over(spot))
-    points = points.filter(F.col("_r") <= F.col("k") + 1).select("run", "update_id", "rate", *plane)
-    targets = runs.filter(placed).select("run", "lat", "lon").distinct().join(stats, "run")
-    targets = targets.select("run", "lat", "lon", "k", (F.col("k") + 1).alias("need"), *plane)
-    pairs = neighbour_candidates(targets.checkpoint(), points.checkpoint(), 2, keys=["run", "lat", "lon"], group="run", need="need")
-    knn = nearest_rate(pairs, ["run", "lat", "lon"], F.col("k"))
+    stats = runs.groupBy("run").agg(F.greatest(F.floor(KNN_SHARE * F.count_if("known")), F.lit(1)).alias("k"), scale("lat"), scale("lon"))
+    stats = stats.orderBy("run").collect()
+    planes = [Plane(int(r["k"]) + 1, r["lat"], r["lon"]) for r in stats]
+    months = F.array(*[F.lit(r["run"]) for r in stats]) if stats else F.array().cast("array<date>")
+    # A place is priced from the month of its first sale on, a sale known from the month after its own.
+    own = (F.array_position(months, F.col("month")) - 1).cast("int")
+    tests = runs.filter(placed & ~F.col("known"))
+    places = tests.groupBy("lat", "lon").agg(F.min(own).alias("first")).checkpoint()
+    sales = placed_sales(tests.filter(F.col("rate").isNotNull() & (own < len(stats) - 1)), own + 1, max((p.need for p in planes), default=1))
+    knn = nearest_rates(places, sales, planes).select(F.get(months, F.col("plane")).alias("run"), "lat", "lon", "knn_rate")
 
     out = runs.join(knn, ["run", "lat", "lon"], "left")
     for name in ("postal_first", "model_loc"):
@@ -130,7 +134,7 @@ def predicted_sales(cohort: DataFrame) -> DataFrame:
 def backtest_valuation(cohort: DataFrame) -> DataFrame:
     """Sales, priced sales and median errors per month and neighbourhood. Later sales change no earlier month."""
     error = F.try_divide(F.col("pred") - F.col("price"), F.nullif(F.col("price").cast("double"), F.lit(0.0)))
-    rows = predicted_sales(cohort).select("month", "model_loc", error.alias("error")).withColumn("size", F.abs("error")).checkpoint()
+    rows = predicted_sales(cohort.select(*USED)).select("month", "model_loc", error.alias("error")).withColumn("size", F.abs("error")).checkpoint()
     keys = ["month", "model_loc"]
     out = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sold"), F.count("error").alias("n_scored"))
     for name, c in (("median_error", "error"), ("median_abs_error", "size")):
