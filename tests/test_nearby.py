@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import smoothing, valuation
+from tidemark.operators import comparables, smoothing, valuation
 from tidemark.operators.nearby import Plane, solve_nearby
 
 
@@ -48,3 +48,23 @@ def test_no_step_joins_places_with_their_nearest_points(points, step):
     value = found.columns[-1]
     got = found.filter(F.abs("lat") < 0.01).select("lat", value).toPandas()
     assert len(got) > 500 and np.allclose(got[value], 200 + got["lat"] * 50, atol=1.5 if step == "rates" else 1e-6)
+
+
+def test_a_trend_counts_distinct_times_by_adding(spark):
+    rows = spark.range(400).select(F.lit("a").alias("g"), (F.col("id") % 40).alias("x"), (F.col("id") % 40 * 3.0).alias("y"))
+    fit = smoothing.loess_1d(rows, ["g"], F.col("x"), F.col("y"), 1.5)
+    plan = fit._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct" not in plan and plan.count("Join") == 1
+    assert all(r.fit == pytest.approx(3 * r.x0, abs=1e-6) for r in fit.collect())
+    two = smoothing.loess_1d(rows.filter("x < 2"), ["g"], F.col("x"), F.col("y"), 1.5)
+    assert all(r.fit is None for r in two.collect())
+
+
+def test_only_sales_that_can_be_the_most_similar_are_ranked():
+    rng = np.random.default_rng(3)
+    sales = np.column_stack([np.sort(rng.uniform(0, 1, 5000)), *rng.uniform(0, 1, (3, 5000)), *rng.integers(0, 3, (2, 5000))]).astype(float)
+    sales[::7, 2] = np.nan
+    for row, found in zip(sales[::500], comparables._nearest(sales[::500], sales, np.ones(6), 5), strict=True):
+        apart = np.column_stack([np.abs(sales[:, :4] - row[:4]), sales[:, 4:] != row[4:]])
+        apart[np.isnan(sales) | np.isnan(row)] = np.nan
+        assert set(np.argsort(np.nanmean(apart, axis=1), kind="stable")[:5]) <= set(found) and len(found) < 10
