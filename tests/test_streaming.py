@@ -119,3 +119,13 @@ def test_streaming_load_equals_batch_load(spark, sf0001, monkeypatch):
     assert load(wh, ckpt) == _rows(batch) == load(wh, ckpt)
     stored, before = WH.read_stored(spark, wh, "listing_updates").count(), t.listing_updates.count()
     assert stored == before + batch.count()
+
+
+def test_daily_flow_keeps_the_day_each_listing_event_is_counted_on(spark, sf0001):
+    t = Tables(spark, sf0001)
+    inbox, result, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("updates-", "daily-", "ckpt-"))
+    t.listing_updates.repartition(2).write.mode("append").parquet(inbox)
+    got = SJ.stream_daily_flow(spark, inbox, t.property_records, t.geocodes, result, ckpt, files_per_batch=1)
+    counted = SJ.read_current_state(spark, f"{result}/counted", SJ.FIRST_SCHEMA)
+    assert counted.count() == counted.select("prop_id", "status", "price").distinct().count() > 0
+    assert _rows(got.select("day", "status", "n")) == _rows(counted.groupBy("day", "status").count())

@@ -244,42 +244,10 @@ def stream_latest_status(
     return read_current_state(spark, state_table, schema)
 
 
-MOVE_SCHEMA = "status string, old_day date, new_day date"
-FIRST_STATE_SCHEMA = "datetime timestamp, update_id long"
+FIRST_SCHEMA = "prop_id bigint, status string, price bigint, day date"
 DAILY_SCHEMA = "day date, status string, n bigint"
 
 
-def _first_event_moves(key, batches, state):
-    """Keep each (prop_id, status, price)'s first observation; emit the day it moves from and to.
-
-    Runs once per key and micro-batch inside ``applyInPandasWithState``. A key's first
-    observation can only move earlier; nothing is emitted when it does not move.
-    """
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["datetime", "update_id"]).iloc[0]
-        cand = (pd.Timestamp(top["datetime"]), int(top["update_id"]))
-        best = cand if best is None or cand < best else best
-    if best is None:
-        return
-    old = None
-    if state.exists:
-        ts, uid = state.get
-        old = (pd.Timestamp(ts), int(uid))
-    if old is not None and old <= best:
-        return
-    state.update((best[0].to_pydatetime(), best[1]))
-    yield pd.DataFrame({
-        "status": [key[1]],
-        "old_day": [old[0].date() if old is not None else None],
-        "new_day": [best[0].date()],
-    })
-
-
 def stream_daily_flow(
     spark: SparkSession,
     updates_inbox: str,
@@ -292,12 +260,11 @@ def stream_daily_flow(
 ) -> DataFrame:
     """Keep the daily inventory-flow table current while update events stream in.
 
-    Events are joined to the static property and geocode tables; a stateful operator keyed
-    by (prop_id, status, price) keeps each key's first observation in the state store and
-    emits only the keys whose first observation moved, with the day it left and the day it
-    reached. Each micro-batch turns those moves into +1/-1 adjustments and writes the next
-    version of the daily table from the previous one, so the work per batch follows the
-    batch, not the history. A replayed batch rebuilds its version from the version before
+    Events are joined to the static property and geocode tables; a streaming aggregation keyed
+    by (prop_id, status, price) keeps each key's first observation. A table beside the result
+    holds the day on which each key is counted. Each micro-batch compares it with the keys it
+    changed, turns the moves between days into +1/-1 adjustments and writes the next
+    version of the daily table from the previous one. A replayed batch rebuilds its version from the version before
     it, so nothing is counted twice. Late rows of any age move counts between days.
     """
     prepare(spark)
@@ -310,15 +277,20 @@ def stream_daily_flow(
     )
     hist = stream.join(props, "prop_id", "left").join(geo, "address", "left")
     flows = report_cohort(hist).filter(flow_of(F.col("status")).isNotNull())
-    moves = flows.select("prop_id", "status", "price", "datetime", "update_id").groupBy(
-        "prop_id", "status", "price"
-    ).applyInPandasWithState(_first_event_moves, MOVE_SCHEMA, FIRST_STATE_SCHEMA, "append", "NoTimeout")
-    daily_dir = f"{result_table}/daily"
+    keys = ["prop_id", "status", "price"]
+    # The earliest row by (datetime, update_id) is dated by its datetime alone.
+    firsts = flows.groupBy(*keys).agg(F.min("datetime").alias("datetime")).select(*keys, F.to_date("datetime").alias("day"))
+    daily_dir, counted_dir = f"{result_table}/daily", f"{result_table}/counted"
 
     def apply_moves(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         base = read_table_version(s, daily_dir, DAILY_SCHEMA, before=batch_id)
-        adjust = batch.select(
+        counted = read_current_state(s, counted_dir, FIRST_SCHEMA, before=batch_id).withColumnRenamed("day", "old_day")
+        days = counted.unionByName(batch.withColumnRenamed("day", "new_day"), allowMissingColumns=True)
+        days = days.groupBy(*keys).agg(F.max("old_day").alias("old_day"), F.max("new_day").alias("new_day")).persist()
+        _replace_table(s, days.select(*keys, F.coalesce("new_day", "old_day").alias("day")), counted_dir, batch_id)
+        moved = days.filter(F.col("new_day").isNotNull() & ~F.col("new_day").eqNullSafe(F.col("old_day")))
+        adjust = moved.select(
             "status",
             F.explode(F.array(
                 F.struct(F.col("new_day").alias("day"), F.lit(1).alias("d")),
@@ -331,9 +303,10 @@ def stream_daily_flow(
             .filter(F.col("n") != 0)
         )
         nxt.write.mode("overwrite").parquet(f"{daily_dir}/v={batch_id:012d}")
+        days.unpersist()
 
     q = (
-        moves.writeStream.outputMode("append").foreachBatch(apply_moves)
+        firsts.writeStream.outputMode("update").foreachBatch(apply_moves)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
