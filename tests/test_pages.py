@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,10 @@ def test_legacy_history_survives_a_round_trip(spark, folder):
 def test_nested_rows_keep_document_order():
     page = '<title>T</title><ul><li class="row">Outer <ul><li class="row">Inner</li></ul> end</li><li class="row">Next</li><li class="row">Open'
     assert PG.parse_sheet(page)["fields"] == ["Outer Inner end", "Inner", "Next", "Open"]
+
+
+def test_parsed_pages_are_passed_on_in_small_pieces():
+    pages = pd.DataFrame({"url": [str(i) for i in range(1001)], "fetched_at": pd.Timestamp("2020-09-01"), "html": "<title>1 Made-up Road</title>"})
+    pieces = list(PG._sheets(iter([pages])))
+    assert max(map(len, pieces)) <= 200
+    assert pd.concat(pieces)["url"].tolist() == pages["url"].tolist()
