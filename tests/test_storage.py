@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import history
+from tidemark.operators.valuation import value_scores
 from tidemark.sources.tables import Tables
 
 
@@ -26,3 +27,10 @@ def test_the_update_log_is_moved_without_property_columns(spark, sf0001):
     joined = history(t.listing_updates, t.property_records, t.geocodes)
     top = joined._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert sum("Join LeftOuter, (prop_id" in line for line in top[:3]) == 1
+
+
+def test_scores_are_read_by_column(spark):
+    rows = spark.createDataFrame([(1, 100, 90.0), (2, 100, 100.0), (3, 100, 110.0)], "pid long, price long, pred double")
+    scored = value_scores(rows)
+    assert "ReadSchema: struct<pid:bigint>" in _plan(scored.select("pid"))
+    assert [round(r.xsv_z, 4) for r in scored.orderBy("pid").collect()] == [-0.6745, 0.0, 0.6745]
