@@ -15,7 +15,7 @@ from tidemark.operators import smoothing as SM
 from tidemark.operators import valuation as V
 from tidemark.plans import warehouse as WH
 from tidemark.plans.report import REPORT_EVENT_COLUMNS
-from tidemark.session import prepare
+from tidemark.session import prepare, stored
 from tidemark.sources.tables import Tables
 
 RANKINGS = ["latest_in_area", "most_overpriced", "most_underpriced"]
@@ -31,8 +31,8 @@ def value_active_listings(
     prepare(spark)
     t = Tables(spark, data_dir)
     hist = H.history(t.listing_updates, t.property_records, t.geocodes)
-    cohort = V.valuation_cohort(hist).checkpoint()
-    scored = V.value_scores(V.predict_sale_price(cohort)).checkpoint()
+    cohort = stored(V.valuation_cohort(hist))
+    scored = V.value_scores(V.predict_sale_price(cohort))
     tables = {
         "latest_in_area": V.latest_in_area(scored, n),
         "most_overpriced": V.most_overpriced(scored, as_of, n),
