@@ -58,11 +58,11 @@ def publish_market_report(
     """
     prepare(spark)
     t = Tables(spark, data_dir)
-    hist = H.history(t.listing_updates, t.property_records, t.geocodes).checkpoint()
-    events = H.listing_events(t.listing_updates, t.property_records, REPORT_EVENT_COLUMNS).checkpoint()
+    hist = stored(H.history(t.listing_updates, t.property_records, t.geocodes))
+    events = stored(H.listing_events(t.listing_updates, t.property_records, REPORT_EVENT_COLUMNS))
     changes = M.price_changes(events)
-    cohort = V.valuation_cohort(hist).checkpoint()
-    scored = V.value_scores(V.predict_sale_price(cohort)).checkpoint()
+    cohort = stored(V.valuation_cohort(hist))
+    scored = V.value_scores(V.predict_sale_price(cohort))
     tables = {
         "market_summary": M.market_summary(t.listing_updates, t.property_records, events, as_of),
         "daily_status_volume": M.daily_status_volume(events),
