@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import history
 from tidemark.operators.valuation import value_scores
+from tidemark.plans.warehouse import unloaded_lines
 from tidemark.sources.tables import Tables
 
 
@@ -34,3 +35,12 @@ def test_scores_are_read_by_column(spark):
     scored = value_scores(rows)
     assert "ReadSchema: struct<pid:bigint>" in _plan(scored.select("pid"))
     assert [round(r.xsv_z, 4) for r in scored.orderBy("pid").collect()] == [-0.6745, 0.0, 0.6745]
+
+
+def test_lines_stay_where_they_are_when_loaded_files_are_left_out(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 1, "x"), ("b.csv", 1, "y")], "source_file string, line_no int, value string")
+    log = spark.createDataFrame([("a.csv",)], "source_file string").withColumn("loaded_at", F.current_timestamp())
+    log.write.parquet(str(tmp_path / "loaded_files.parquet"))
+    fresh = unloaded_lines(spark, str(tmp_path), lines)
+    assert "Exchange hashpartitioning" not in _plan(fresh)
+    assert [r.source_file for r in fresh.collect()] == ["b.csv"]
