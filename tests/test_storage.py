@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import valuation as V
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import history
 from tidemark.operators.valuation import value_scores
+from tidemark.plans import valuation
 from tidemark.plans.warehouse import unloaded_lines
-from tidemark.sources.tables import Tables
+from tidemark.sources.tables import SCHEMAS, Tables
 
 
 def _plan(df) -> str:
@@ -37,6 +40,23 @@ def test_scores_are_read_by_column(spark):
     assert [round(r.xsv_z, 4) for r in scored.orderBy("pid").collect()] == [-0.6745, 0.0, 0.6745]
 
 
+@pytest.mark.parametrize("table, shown", [
+    (valuation.latest_in_area, {"address", "peninsula", "list_date"}),
+])
+def test_ranked_tables_carry_only_the_display_columns_they_read(spark, monkeypatch, table, shown):
+    known = {"prop_id": 1, "update_id": 1, "address": "1 Elm St, Halifax", "loc_bin": "Halifax", "type": "Condominium", "price": 1, "sqft_mla": 1}
+    tables = [
+        spark.range(1).select(*[F.lit(known.get(f.name)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        for name in ("listing_updates", "property_records", "geocodes")
+    ]
+    monkeypatch.setattr(valuation, "load_history", lambda spark, folder, **chosen: history(*tables, **chosen))
+    carried = []
+    monkeypatch.setattr(V, "predict_sale_price", lambda cohort, k=None: carried.extend(cohort.columns) or cohort.withColumn("pred", F.lit(1.0)))
+    monkeypatch.setattr(V, "value_scores", lambda predicted: predicted.withColumn("xsv_z", F.lit(0.0)))
+    table(spark, "")
+    assert {"mls_no", "address", "unit", "city", "peninsula", "list_date"} & set(carried) == shown
+
+
 def test_lines_stay_where_they_are_when_loaded_files_are_left_out(spark, tmp_path):
     lines = spark.createDataFrame([("a.csv", 1, "x"), ("b.csv", 1, "y")], "source_file string, line_no int, value string")
     log = spark.createDataFrame([("a.csv",)], "source_file string").withColumn("loaded_at", F.current_timestamp())
