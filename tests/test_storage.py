@@ -44,6 +44,7 @@ def test_scores_are_read_by_column(spark):
     (valuation.latest_in_area, {"address", "peninsula", "list_date"}),
     (valuation.most_overpriced, {"address", "list_date"}),
     (valuation.most_underpriced, {"address", "list_date"}),
+    (valuation.search_street, {"address"}),
 ])
 def test_ranked_tables_carry_only_the_display_columns_they_read(spark, monkeypatch, table, shown):
     known = {"prop_id": 1, "update_id": 1, "address": "1 Elm St, Halifax", "loc_bin": "Halifax", "type": "Condominium", "price": 1, "sqft_mla": 1}
