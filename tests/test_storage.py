@@ -42,6 +42,7 @@ def test_scores_are_read_by_column(spark):
 
 @pytest.mark.parametrize("table, shown", [
     (valuation.latest_in_area, {"address", "peninsula", "list_date"}),
+    (valuation.listing_table, {"address", "unit", "city", "peninsula", "list_date"}),
     (valuation.most_overpriced, {"address", "list_date"}),
     (valuation.most_underpriced, {"address", "list_date"}),
     (valuation.search_street, {"address"}),
