@@ -9,7 +9,7 @@ from tidemark.operators import valuation as V
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import history
 from tidemark.operators.valuation import value_scores
-from tidemark.plans import valuation
+from tidemark.plans import display, valuation
 from tidemark.plans.warehouse import unloaded_lines
 from tidemark.sources.tables import SCHEMAS, Tables
 
@@ -43,6 +43,7 @@ def test_scores_are_read_by_column(spark):
 @pytest.mark.parametrize("table, shown", [
     (valuation.latest_in_area, {"address", "peninsula", "list_date"}),
     (valuation.listing_table, {"address", "unit", "city", "peninsula", "list_date"}),
+    (display.listing_table_display, {"address", "unit", "city", "peninsula", "list_date"}),
     (valuation.most_overpriced, {"address", "list_date"}),
     (valuation.most_underpriced, {"address", "list_date"}),
     (valuation.search_street, {"address"}),
