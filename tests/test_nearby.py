@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import comparables, smoothing, valuation
+from tidemark.operators import comparables, nearby, smoothing, valuation
 from tidemark.operators.nearby import Plane, solve_nearby
 
 
@@ -36,6 +36,16 @@ def test_every_place_gets_its_nearest_points_and_few_are_sent(spark, points):
     assert got["sent"].sum() < 25 * len(xy)
 
 
+def test_points_go_to_few_tiles_however_many_places_there_are(points, monkeypatch):
+    monkeypatch.setattr(nearby, "PLACES_PER_TILE", 5)
+
+    def solve(places, near):
+        return pd.DataFrame({"places": [len(places)], "sent": [len(near)]})
+
+    got = solve_nearby(points, points, [Plane(130, 1.0, 1.0)], solve, "places long, sent long").toPandas()
+    assert got["places"].sum() == 4400 and got["sent"].min() >= 130 and len(got) <= 64
+
+
 @pytest.mark.parametrize("step", ["rates", "surface"])
 def test_no_step_joins_places_with_their_nearest_points(points, step):
     rows = points.select(

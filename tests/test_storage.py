@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tidemark.operators.history import history
 from tidemark.operators.valuation import value_scores
 from tidemark.plans import display, valuation
 from tidemark.plans.warehouse import unloaded_lines
+from tidemark.session import stored
 from tidemark.sources.tables import SCHEMAS, Tables
 
 
@@ -40,6 +43,36 @@ def test_scores_are_read_by_column(spark):
     assert [round(r.xsv_z, 4) for r in scored.orderBy("pid").collect()] == [-0.6745, 0.0, 0.6745]
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {f for f in disk.getAllFiles().mkString("\n").splitlines() if "/shuffle_" in f}
+
+    before = shuffles()
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert sorted(r["count"] for r in rows.collect()) == [142] + [143] * 6
+
+
+def test_the_log_is_joined_to_the_chosen_properties_only(spark):
+    def table(name, **known):
+        return spark.range(2).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+    number = F.col("id")
+    updates = table("listing_updates", update_id=number, prop_id=number)
+    homes = table(
+        "property_records", prop_id=number, address=F.concat(number, F.lit(" Elm St")), loc_bin=F.lit("Dartmouth"),
+        type=F.when(number == 0, "Condominium").otherwise("Vacant Land"), sqft_mla=F.lit(900),
+    )
+    places = table("geocodes", address=F.concat(number, F.lit(" Elm St")), lat=number + 44.5)
+    found = history(updates, homes, places, only=V.known_homes).orderBy("update_id").collect()
+    assert [(r.update_id, r.address, r.lat) for r in found] == [(0, "0 Elm St", 44.5), (1, None, None)]
+
+
 @pytest.mark.parametrize("table, shown", [
     (valuation.latest_in_area, {"address", "peninsula", "list_date"}),
     (valuation.listing_table, {"address", "unit", "city", "peninsula", "list_date"}),
